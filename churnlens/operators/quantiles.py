@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
 COLLECT_LIMIT = 200_000
+MAX_ACCURACY = 2**31 - 1
 
 
 def _band(values: DataFrame, lo, hi) -> DataFrame:
@@ -29,17 +30,8 @@ def _band(values: DataFrame, lo, hi) -> DataFrame:
     return values.filter(cond)
 
 
-def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int], n: int | None = None,
-                 collect_limit: int = COLLECT_LIMIT) -> dict[int, float]:
-    """Values at 1-based ``ranks`` among the non-null values of ``column``."""
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    if n is None:
-        n = values.count()
-    ranks = sorted(set(int(r) for r in ranks))
-    if not ranks:
-        return {}
-    if ranks[0] < 1 or ranks[-1] > n:
-        raise ValueError(f"ranks {ranks} outside 1..{n}")
+def _search(values: DataFrame, ranks: list[int], n: int, collect_limit: int) -> dict[int, float]:
+    """Resolve a cluster of nearby ranks by narrowing one band of values."""
     lo = hi = None
     below, size = 0, n
     accuracy = SKETCH_ACCURACY
@@ -62,16 +54,48 @@ def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int], n: int | None
             F.count_if(F.col("v") < new_lo).alias("lt"),
             F.count_if((F.col("v") >= new_lo) & (F.col("v") <= new_hi)).alias("inside"),
         ).first()
-        if below + stats["lt"] < ranks[0] and ranks[-1] <= below + stats["lt"] + stats["inside"] \
-                and stats["inside"] < size:
+        holds = below + stats["lt"] < ranks[0] and ranks[-1] <= below + stats["lt"] + stats["inside"]
+        if holds and new_lo == new_hi:
+            return {r: new_lo for r in ranks}
+        if holds and stats["inside"] < size:
             below += stats["lt"]
             size = stats["inside"]
             lo, hi = new_lo, new_hi
+        elif accuracy >= MAX_ACCURACY:
+            raise RuntimeError("exact quantile search did not converge")
         else:
-            accuracy *= 4
+            accuracy = min(accuracy * 8, MAX_ACCURACY)
     raise RuntimeError("exact quantile search did not converge")
 
 
+def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int], n: int | None = None,
+                 collect_limit: int = COLLECT_LIMIT) -> dict[int, float]:
+    """Values at 1-based ``ranks`` among the non-null values of ``column``.
+
+    Adjacent ranks (such as the two middle ones of a median) share one search.
+    """
+    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    if n is None:
+        n = values.count()
+    ranks = sorted(set(int(r) for r in ranks))
+    if not ranks:
+        return {}
+    if ranks[0] < 1 or ranks[-1] > n:
+        raise ValueError(f"ranks {ranks} outside 1..{n}")
+    clusters, current = [], [ranks[0]]
+    for r in ranks[1:]:
+        if r - current[-1] <= 1:
+            current.append(r)
+        else:
+            clusters.append(current)
+            current = [r]
+    clusters.append(current)
+    out: dict[int, float] = {}
+    for cl in clusters:
+        out.update(_search(values, cl, n, collect_limit))
+    return out
+
+
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Median of the non-null values: the middle one, or the mean of the two middle ones."""
     n = df.filter(F.col(column).isNotNull()).count()
