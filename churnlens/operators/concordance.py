@@ -35,36 +35,42 @@ def _order_key(duration: str, event: str):
     return (F.col(duration).cast("long") * 2 + (1 - F.col(event).cast("long"))).alias("k")
 
 
-def _within_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact concordant and tied weights among rows of one risk bucket."""
-    keys = [c for c in pdf.columns if c.startswith("g_")] + ["bucket"]
-    head = {c: pdf[c].iloc[0] for c in keys}
-    pdf = pdf.sort_values(["risk", "k"], kind="mergesort")
-    risk = pdf["risk"].to_numpy()
-    k = pdf["k"].to_numpy()
-    cnt = pdf["cnt"].to_numpy(dtype=np.float64)
-    ev = pdf["ev"].to_numpy(dtype=np.float64)
-    levels, kidx = np.unique(k, return_inverse=True)
-    hist = np.zeros(len(levels) + 1)
-    conc = tied = 0.0
-    # Chunk boundaries fall between distinct risk values only.
-    starts = np.r_[0, np.nonzero(np.diff(risk))[0] + 1]
-    bounds = list(starts[::max(1, len(starts) // max(1, len(risk) // SWEEP_CHUNK))]) + [len(risk)]
-    bounds = sorted(set(int(b) for b in bounds))
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        r, ki, c, e = risk[a:b], kidx[a:b], cnt[a:b], ev[a:b]
-        # Rows of earlier chunks have strictly lower risk: count those with larger k.
-        above = np.cumsum(hist[::-1])[::-1]
-        conc += float((e * above[ki + 1]).sum())
-        lower = r[None, :] < r[:, None]
-        equal = r[None, :] == r[:, None]
-        later = ki[None, :] > ki[:, None]
-        conc += float((e[:, None] * (lower & later) * c[None, :]).sum())
-        tied += float((e[:, None] * (equal & later) * c[None, :]).sum())
-        np.add.at(hist, ki, c)
-    out = dict(head)
-    out.update(concordant=conc, tied=tied)
-    return pd.DataFrame([out])
+def _within_bucket_kernel(sweep_chunk: int = SWEEP_CHUNK):
+    """Per-bucket exact count, built as a closure over numpy/pandas only so the
+    Python workers need nothing else to run it."""
+
+    def _within_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Exact concordant and tied weights among rows of one risk bucket."""
+        keys = [c for c in pdf.columns if c.startswith("g_")] + ["bucket"]
+        head = {c: pdf[c].iloc[0] for c in keys}
+        pdf = pdf.sort_values(["risk", "k"], kind="mergesort")
+        risk = pdf["risk"].to_numpy()
+        k = pdf["k"].to_numpy()
+        cnt = pdf["cnt"].to_numpy(dtype=np.float64)
+        ev = pdf["ev"].to_numpy(dtype=np.float64)
+        levels, kidx = np.unique(k, return_inverse=True)
+        hist = np.zeros(len(levels) + 1)
+        conc = tied = 0.0
+        # Chunk boundaries fall between distinct risk values only.
+        starts = np.r_[0, np.nonzero(np.diff(risk))[0] + 1]
+        bounds = list(starts[::max(1, len(starts) // max(1, len(risk) // sweep_chunk))]) + [len(risk)]
+        bounds = sorted(set(int(b) for b in bounds))
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            r, ki, c, e = risk[a:b], kidx[a:b], cnt[a:b], ev[a:b]
+            # Rows of earlier chunks have strictly lower risk: count those with larger k.
+            above = np.cumsum(hist[::-1])[::-1]
+            conc += float((e * above[ki + 1]).sum())
+            lower = r[None, :] < r[:, None]
+            equal = r[None, :] == r[:, None]
+            later = ki[None, :] > ki[:, None]
+            conc += float((e[:, None] * (lower & later) * c[None, :]).sum())
+            tied += float((e[:, None] * (equal & later) * c[None, :]).sum())
+            np.add.at(hist, ki, c)
+        out = dict(head)
+        out.update(concordant=conc, tied=tied)
+        return pd.DataFrame([out])
+
+    return _within_bucket
 
 
 def _cross_bucket(grid: pd.DataFrame):
@@ -135,7 +141,7 @@ def concordance_counts(df: DataFrame, duration: str, event: str, risk: str, by:
             raise ValueError("concordance grid too large; use fewer buckets")
         if not approx:
             schema = ", ".join([f"{c} {t}" for c, t in gb.select(*gk).dtypes] + ["bucket int", "concordant double", "tied double"])
-            within = gb.groupBy(*gk, "bucket").applyInPandas(_within_bucket, schema).toPandas()
+            within = gb.groupBy(*gk, "bucket").applyInPandas(_within_bucket_kernel(), schema).toPandas()
         gb.unpersist()
     finally:
         g.unpersist()

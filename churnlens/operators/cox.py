@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,37 +116,69 @@ def _efron_scalars(s0: float, e0: float, d: int):
     return tot
 
 
+def _moment_kernel(t_index, means, sds, beta, shift):
+    """Per-partition sums by duration, as packed arrays (numpy and pandas only)."""
+    p = len(means)
+    iu = np.triu_indices(p)
+
+    def fn(batches):
+        nt = len(t_index)
+        width = 5 + 3 * p + 2 * len(iu[0])
+        acc = np.zeros((nt, width))
+        acc[:, 4] = -np.inf
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            z = (pdf.iloc[:, 2:].to_numpy(dtype=np.float64) - means) / sds
+            t = np.searchsorted(t_index, pdf.iloc[:, 0].to_numpy())
+            e = pdf.iloc[:, 1].to_numpy(dtype=np.float64)
+            eta = z @ beta
+            w = np.exp(eta - shift)
+            zz = (z[:, :, None] * z[:, None, :])[:, iu[0], iu[1]]
+            cols = np.concatenate([
+                w[:, None], e[:, None], (e * w)[:, None], (e * eta)[:, None], np.zeros((len(w), 1)),
+                w[:, None] * z, (e * w)[:, None] * z, e[:, None] * z,
+                w[:, None] * zz, (e * w)[:, None] * zz], axis=1)
+            part = np.zeros((nt, width))
+            np.add.at(part, t, cols)
+            acc[:, :4] += part[:, :4]
+            acc[:, 5:] += part[:, 5:]
+            np.maximum.at(acc[:, 4], t, eta)
+        yield pd.DataFrame({"m": [acc.tobytes()]})
+    return fn
+
+
 class _CoxData:
-    """Standardised rows kept on the executors, and the per-duration aggregate."""
+    """Standardised rows kept on the executors, and the per-duration aggregate.
+
+    Each evaluation is one pass over the cached rows: every task sums its
+    rows' contributions by duration with numpy and returns one packed array;
+    the driver adds the (partitions × durations × O(p²)) numbers.
+    """
 
     def __init__(self, df, duration, event, features, means, sds, max_durations):
         self.p = len(features)
-        z = [((F.col(c).cast("double") - F.lit(float(m))) / F.lit(float(s))).alias(f"z{k}")
-             for k, (c, m, s) in enumerate(zip(features, means, sds))]
-        self.frame = df.select(F.col(duration).alias("t"), F.col(event).cast("double").alias("e"), *z)
-        self.max_durations = max_durations
+        self.means = np.asarray(means, dtype=float)
+        self.sds = np.asarray(sds, dtype=float)
+        self.frame = df.select(F.col(duration).alias("t"), F.col(event).cast("double").alias("e"),
+                               *[F.col(c).cast("double").alias(f"x{k}") for k, c in enumerate(features)])
+        ts = self.frame.select("t").distinct().limit(max_durations + 1).collect()
+        if len(ts) > max_durations:
+            raise ValueError(f"more than {max_durations} distinct durations")
+        self.t_index = np.array(sorted(r[0] for r in ts))
 
     def totals(self, beta: np.ndarray, shift: float):
+        fn = _moment_kernel(self.t_index, self.means, self.sds, np.asarray(beta, dtype=float), float(shift))
+        rows = self.frame.mapInPandas(fn, "m binary").collect()
         p = self.p
-        z = [F.col(f"z{k}") for k in range(p)]
-        eta = F.lit(0.0)
-        for k in range(p):
-            eta = eta + z[k] * F.lit(float(beta[k]))
-        d = self.frame.select("t", "e", *z, eta.alias("eta"))
-        w = F.exp(F.col("eta") - F.lit(shift))
-        e = F.col("e")
-        zz = [z[i] * z[j] for i, j in _tri(p)]
-        aggs = (
-            [F.sum(w).alias("s0"), F.sum(e).alias("d"), F.sum(e * w).alias("e0"), F.sum(e * F.col("eta")).alias("eeta"),
-             F.max("eta").alias("maxeta")]
-            + [F.sum(w * zk) for zk in z] + [F.sum(e * w * zk) for zk in z] + [F.sum(e * zk) for zk in z]
-            + [F.sum(w * q) for q in zz] + [F.sum(e * w * q) for q in zz]
-        )
-        rows = d.groupBy("t").agg(*aggs).limit(self.max_durations + 1).collect()
-        if len(rows) > self.max_durations:
-            raise ValueError(f"more than {self.max_durations} distinct durations")
-        rows.sort(key=lambda r: r["t"])
-        a = np.array([[float(v) if v is not None else 0.0 for v in r[1:]] for r in rows])
+        width = 5 + 3 * p + p * (p + 1)
+        parts = [np.frombuffer(r["m"]).reshape(len(self.t_index), width) for r in rows]
+        a = np.zeros((len(self.t_index), width))
+        a[:, 4] = -np.inf
+        for x in parts:
+            a[:, :4] += x[:, :4]
+            a[:, 5:] += x[:, 5:]
+            a[:, 4] = np.maximum(a[:, 4], x[:, 4])
         return a
 
     def evaluate(self, beta: np.ndarray, shift: float):
@@ -173,7 +206,8 @@ class _CoxData:
             S1, E1 = r1[k], e1[k]
             info += (r2[k] * a1 - e2[k] * a2
                      - (np.outer(S1, S1) * b1 - (np.outer(S1, E1) + np.outer(E1, S1)) * b2 + np.outer(E1, E1) * b3))
-        return ll, score, info, float(maxeta.max()), int(round(dcount.sum()))
+        finite = maxeta[np.isfinite(maxeta)]
+        return ll, score, info, float(finite.max()) if finite.size else 0.0, int(round(dcount.sum()))
 
 
 def cox_fit(df: DataFrame, duration: str, event: str, features: Sequence[str], penalizer: float = 0.1,
