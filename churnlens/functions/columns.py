@@ -76,3 +76,9 @@ def standin_score(prefix: str = "") -> Column:
     for t in terms[1:]:
         total = total + t
     return total
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal (independent of the driver's local zone)."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
