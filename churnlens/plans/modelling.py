@@ -29,7 +29,7 @@ SEARCH_ROUNDS = 100
 FINAL_ROUNDS = 150
 FOLDS = 3
 SEED = 42
-# Parameters of the reference boosted model used to check predictions.
+# Fixed parameters of the standard model whose trees and predictions are reported.
 CHECK_PARAMS = BoostParams(learning_rate=0.05, max_depth=4, min_child_weight=3, subsample=0.8,
                            colsample_bytree=0.8, rounds=FINAL_ROUNDS, seed=SEED)
 
@@ -74,16 +74,27 @@ def _holdout_scores(margins: DataFrame, inp: ModelInputs, role: int = 0) -> Data
     return margins.filter(F.col("role") == role).join(inp.rows.select(KEY, T, E), KEY)
 
 
-def run_search(inp: ModelInputs, trials: list[BoostParams]):
-    """Train every trial on the train split and score hold-out concordance."""
+def run_search(inp: ModelInputs, trials: list[BoostParams], extra: BoostParams | None = None):
+    """Train every trial on the train split and score hold-out concordance.
+
+    ``extra`` (the standard-parameter model) is trained in the same passes as
+    model ``len(trials)``; it takes no part in choosing the best trial.
+    """
     specs = dict(enumerate(trials))
+    if extra is not None:
+        specs[len(trials)] = extra
     train_rows = inp.rows.filter(F.col("split") == "train")
-    _, margins = boosting.fit_boosted_cox_many(_trial_rows(inp, len(trials)), inp.features, specs, KEY, T, E,
-                                               bin_rows=train_rows)
+    models, margins = boosting.fit_boosted_cox_many(_trial_rows(inp, len(specs)), inp.features, specs, KEY, T, E,
+                                                    bin_rows=train_rows)
+    margins = margins.persist()
     scores = concordance.concordance_index(_holdout_scores(margins, inp), T, E, "F", by=["model_id"]).collect()
-    c = {r["model_id"]: r["c_index"] for r in scores}
+    c = {r["model_id"]: r["c_index"] for r in scores if r["model_id"] < len(trials)}
     best = max(range(len(trials)), key=lambda i: (c.get(i) if c.get(i) is not None else -1.0, -i))
-    return c, best
+    check = None
+    if extra is not None:
+        m = len(trials)
+        check = (models[m], margins.filter(F.col("model_id") == m).select(KEY, "role", "F"))
+    return c, best, check
 
 
 def search_table(spark: SparkSession, trials, c, best, cols=None) -> DataFrame:
@@ -130,6 +141,8 @@ class TrainingRun:
     best: int
     model: BoostedModel
     margins: DataFrame
+    check_model: BoostedModel
+    check_margins: DataFrame
 
 
 _RUNS: dict = {}
@@ -142,12 +155,12 @@ def training_run(spark: SparkSession, mart: DataFrame, cache_key: str | None = N
         return _RUNS[key]
     inp = model_inputs(mart)
     trials = draw_trials()
-    c, best = run_search(inp, trials)
+    c, best, check = run_search(inp, trials, CHECK_PARAMS)
     p = trials[best]
     final = BoostParams(p.learning_rate, p.max_depth, p.min_child_weight, p.subsample, p.colsample_bytree,
                         FINAL_ROUNDS, p.seed)
     model, margins = fit_on_train(inp, final)
-    run = TrainingRun(inp, trials, c, best, model, margins.persist())
+    run = TrainingRun(inp, trials, c, best, model, margins.persist(), check[0], check[1])
     if key is not None:
         _RUNS[key] = run
     return run
@@ -172,10 +185,8 @@ def cross_validated_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boosted_cox_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trees of a 150-round fit with the reference parameters, one row per node."""
-    inp = model_inputs(load_mart(spark, tables_dir))
-    model, _ = fit_on_train(inp, CHECK_PARAMS)
-    return tree_table(spark, model)
+    """The trees of the 150-round standard-parameter fit on the train rows, one row per node."""
+    return tree_table(spark, _run(spark, tables_dir).check_model)
 
 
 def tree_table(spark: SparkSession, model: BoostedModel) -> DataFrame:
@@ -189,10 +200,9 @@ def tree_table(spark: SparkSession, model: BoostedModel) -> DataFrame:
 
 
 def boosted_cox_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relative risk exp(margin) of every design row, from the reference-parameter model."""
-    inp = model_inputs(load_mart(spark, tables_dir))
-    _, margins = fit_on_train(inp, CHECK_PARAMS)
-    return margins.select(KEY, F.exp("F").alias("risk"))
+    """Relative risk exp(margin) of every design row, from the standard-parameter model
+    (trained on the train rows in the same passes as the search)."""
+    return _run(spark, tables_dir).check_margins.select(KEY, F.exp("F").alias("risk"))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
