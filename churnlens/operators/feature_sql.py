@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each feature-job query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each feature-job query returns.
 
 The tests run these texts in DuckDB over the same parquet tables, registered
 as views named ``shoppers``, ``order_items``, ``site_events`` and

@@ -36,8 +36,11 @@ def dataset_as_of(items: DataFrame) -> DataFrame:
 
 
 def as_of_value(items: DataFrame) -> Column:
-    """The as-of time as a scalar-subquery column, evaluated once per query."""
-    return dataset_as_of(items).scalar()
+    """The as-of time as a literal, computed once by a one-column aggregate."""
+    from churnlens.functions.columns import ntz_literal
+
+    value = dataset_as_of(items).first()[0]
+    return ntz_literal(value) if value is not None else F.lit(None).cast("timestamp_ntz")
 
 
 def valid_purchases(items: DataFrame, excluded=EXCLUDED_STATUSES) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import round_half_up
 from churnlens.operators import clickstream, lifecycle, purchases
+from churnlens.session import ensure_checkpoint_dir
 from churnlens.sources.schemas import BEHAVIOUR_COLUMNS, MART_COLUMNS
 
 
@@ -33,22 +34,33 @@ def feature_frames(items: DataFrame, events: DataFrame, as_of: Column | None = N
                    observation_days: int = lifecycle.OBSERVATION_DAYS,
                    follow_up_days: int = lifecycle.FOLLOW_UP_DAYS,
                    idle_days: int = lifecycle.CHURN_IDLE_DAYS,
-                   eligible_only: bool = True) -> FeatureFrames:
+                   eligible_only: bool = True, materialize: bool = False) -> FeatureFrames:
     """Build every intermediate relation of the feature job.
 
     The eligibility filter only depends on the lifecycle, so for the mart it
     is applied to the lifecycle before the clickstream and item joins:
     ineligible buyers' rows are dropped at the join instead of being carried
     to the end.  With ``eligible_only=False`` the relations cover every buyer.
+
+    With ``materialize=True`` the per-buyer lifecycle and the per-session table
+    are checkpointed to the shared folder: each is read by several branches
+    (labels and both window joins; the gap lookup's rows and bucket summary),
+    and without the checkpoint every read would recompute its pipeline.
     """
     as_of = lifecycle.as_of_value(items) if as_of is None else as_of
     lc = lifecycle.purchase_lifecycle(items)
     eligible = lifecycle.eligible_cohort(lc, as_of, follow_up_days)
     buyers = eligible if eligible_only else lc
+    if materialize:
+        ensure_checkpoint_dir(buyers.sparkSession)
+        buyers = buyers.checkpoint(eager=True)
     labels = lifecycle.survival_labels(buyers, as_of, idle_days)
     ev = lifecycle.observed_events(events, buyers, observation_days)
     tr = clickstream.event_transitions(ev)
     ses = clickstream.session_metrics(tr)
+    if materialize:
+        ensure_checkpoint_dir(ses.sparkSession)
+        ses = ses.checkpoint(eager=True)
     gaps = clickstream.session_gaps(ses)
     uf = clickstream.user_session_features(gaps)
     oi = lifecycle.observed_items(items, buyers, observation_days)
@@ -82,7 +94,7 @@ def assemble_mart(shoppers: DataFrame, labels: DataFrame, user_features: DataFra
 
 
 def feature_mart(shoppers: DataFrame, items: DataFrame, events: DataFrame, **params) -> DataFrame:
-    """Source tables in, one feature row per eligible customer out (lazy)."""
+    """Source tables in, one feature row per eligible customer out."""
     fr = feature_frames(items, events, **params)
     return assemble_mart(shoppers, fr.labels, fr.user_features, fr.purchase_features).select(*MART_COLUMNS)
 

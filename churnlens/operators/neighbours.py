@@ -48,7 +48,11 @@ def with_neighbour(
         shift(F.lit(1)).over(w_in).isNull().alias(_EDGE),
         *[shift(F.col(v)).over(w_in).alias(n) for v, n in zip(values, names)],
     )
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])
+    # The summary packs every input column (after the sort key), so both
+    # branches read the same columns and share the upstream shuffle stages.
+    rest = [c for c in df.columns if c not in order]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)],
+                      *[F.col(c).alias(f"r{i}") for i, c in enumerate(rest)])
     edge_row = F.min(packed) if fwd else F.max(packed)
     summary = d.groupBy(*keys, _B).agg(edge_row.alias("__row"))
     w_b = Window.partitionBy(*keys).orderBy(_B)

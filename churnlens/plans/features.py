@@ -97,11 +97,11 @@ def eligible_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _frames(spark, tables_dir, eligible_only=True).eligible
 
 
-def compute_feature_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The mart as a lazy DataFrame (not written)."""
+def compute_feature_mart(spark: SparkSession, tables_dir: str, materialize: bool = True) -> DataFrame:
+    """The mart as a DataFrame (not written); sessions are checkpointed when ``materialize``."""
     return mart.feature_mart(
         read_shoppers(spark, tables_dir), read_order_items(spark, tables_dir),
-        read_site_events(spark, tables_dir))
+        read_site_events(spark, tables_dir), materialize=materialize)
 
 
 def write_feature_mart(spark: SparkSession, tables_dir: str, mart_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals that SQL run in DuckDB over the same tables."""
+"""Each query with expected-result SQL equals that SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -54,13 +54,13 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, folder, fn, sql, key):
+def test_query_matches_expected_sql(spark, folder, fn, sql, key):
     where = tables_dir(folder)
     got = to_pandas(fn(spark, where))
     assert_same_rows(got, run_duckdb(sql, where), key, rel=1e-7, abs_tol=1e-9)
 
 
-def test_session_table_matches_reference_sql(spark):
+def test_session_table_matches_expected_sql(spark):
     from churnlens.sources.tables import read_site_events
 
     where = tables_dir("sf0.001")
