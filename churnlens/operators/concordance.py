@@ -117,7 +117,9 @@ def concordance_counts(df: DataFrame, duration: str, event: str, risk: str, by:
         sizes = g.groupBy(*gk).agg(F.count(F.lit(1)).alias("m")).collect() if gk else [
             {"m": g.count()}]
         most = max((r["m"] for r in sizes), default=0)
-        nb = APPROX_BUCKETS if approx else max(1, -(-most // rows_per_bucket))
+        # The approximate form needs many buckets only when there are many rows;
+        # about 20 grouped rows per bucket keeps the in-bucket share small.
+        nb = max(1, min(APPROX_BUCKETS, most // 20)) if approx else max(1, -(-most // rows_per_bucket))
         if nb > 1:
             probs = [i / nb for i in range(1, nb)]
             acc = max(10_000, 4 * nb)

@@ -10,10 +10,11 @@ from churnlens.sources.schemas import MART, MART_COLUMNS
 from churnlens.sources.tables import read_order_items, read_parquet, read_shoppers, read_site_events
 
 
-def _frames(spark: SparkSession, tables_dir: str, eligible_only: bool = False) -> mart.FeatureFrames:
+def _frames(spark: SparkSession, tables_dir: str, eligible_only: bool = False,
+            materialize: bool = False) -> mart.FeatureFrames:
     return mart.feature_frames(
         read_order_items(spark, tables_dir), read_site_events(spark, tables_dir),
-        eligible_only=eligible_only,
+        eligible_only=eligible_only, materialize=materialize,
     )
 
 
@@ -62,12 +63,12 @@ def session_cart_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole hours between consecutive session starts of each buyer."""
-    return _frames(spark, tables_dir).gaps
+    return _frames(spark, tables_dir, materialize=True).gaps
 
 
 def user_session_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per buyer: mean velocity, mean density and gap volatility, two decimals."""
-    return _frames(spark, tables_dir).user_features
+    return _frames(spark, tables_dir, materialize=True).user_features
 
 
 def purchase_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,19 @@ def channel_retention_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return km.select("traffic_source", "t", "at_risk", "events", "censored", "survival")
 
 
+def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each sign-up month's eligible customers still active t days after
+    their first purchase (Kaplan-Meier per month of shoppers.created_at)."""
+    items = read_order_items(spark, tables_dir)
+    as_of = lifecycle.as_of_value(items)
+    eligible = lifecycle.eligible_cohort(lifecycle.purchase_lifecycle(items), as_of)
+    labels = lifecycle.survival_labels(eligible, as_of)
+    shoppers = read_shoppers(spark, tables_dir).select(
+        F.col("id").alias("user_id"), F.date_format("created_at", "yyyy-MM").alias("signup_month"))
+    km = curves.kaplan_meier(shoppers.join(labels, "user_id"), T, E, by=["signup_month"])
+    return km.select("signup_month", "t", "at_risk", "events", "censored", "survival")
+
+
 def _design(spark, tables_dir):
     return prepare.design_matrix(load_mart(spark, tables_dir))
 
@@ -191,6 +204,16 @@ SELECT grp AS traffic_source, CAST(t AS INTEGER) AS t, at_risk, events, censored
 FROM rt
 """
 
+SIGNUP_COHORT_RETENTION_SQL = "WITH " + FEATURE_CTES.strip() + """,
+customers AS (
+  SELECT strftime(s.created_at, '%Y-%m') AS signup_month, b.tenure_days, b.is_churned
+  FROM shoppers s JOIN labels b ON s.id = b.user_id WHERE b.followed_days >= 90),
+""" + _RISK_TABLE.format(g="signup_month", src="customers").strip() + """
+SELECT grp AS signup_month, CAST(t AS INTEGER) AS t, at_risk, events, censored,
+       product(1 - events / at_risk) OVER (PARTITION BY grp ORDER BY t ROWS UNBOUNDED PRECEDING) AS survival
+FROM rt
+"""
+
 COX_GRADIENT_HESSIAN_SQL = """
 WITH counts AS (SELECT tenure_days AS t, count(*) AS n, sum(is_churned) AS d FROM mart_snapshot GROUP BY 1),
 rs AS (SELECT t, d, sum(n) OVER (ORDER BY t DESC ROWS UNBOUNDED PRECEDING) AS s0 FROM counts),

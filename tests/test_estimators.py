@@ -232,3 +232,39 @@ def test_split_quotas_and_folds(spark):
 def test_ten_row_split(ten):
     sp = {r["user_id"]: r["split"] for r in prepare.stratified_split(ten).collect()}
     assert sorted(k for k, v in sp.items() if v == "test") == [5, 8]
+
+
+def simulated(spark, n=5000, seed=11, ties=False):
+    """Exponential survival times with log-hazard 0.8·x1 - 0.5·x2 and uniform censoring."""
+    rng = np.random.default_rng(seed)
+    x1, x2, noise = rng.normal(size=n), rng.normal(size=n), rng.normal(size=n)
+    t = np.floor(rng.exponential(1 / (0.01 * np.exp(0.8 * x1 - 0.5 * x2)))).astype(int)
+    c = rng.integers(0, 300, n)
+    d = (t <= c).astype(int)
+    dur = np.minimum(t, c)
+    if ties:
+        dur[: n // 2], d[: n // 2] = 0, 1
+    rows = [(i, float(a), float(b), float(z), int(u), int(v)) for i, (a, b, z, u, v) in
+            enumerate(zip(x1, x2, noise, dur, d))]
+    return spark.createDataFrame(rows, "id long, x1 double, x2 double, noise double, duration int, event int")
+
+
+def test_cox_recovers_known_coefficients(spark):
+    df = simulated(spark).repartition(4)
+    m = cox.cox_fit(df, "duration", "event", ["x1", "x2", "noise"], penalizer=0.0)
+    for got, se, want in zip(m.coef, m.se_coef, [0.8, -0.5, 0.0]):
+        assert abs(got - want) < 3 * se
+
+
+def test_estimators_stay_finite_with_heavy_ties_at_zero(spark):
+    df = simulated(spark, n=2000, ties=True).repartition(3)
+    m = cox.cox_fit(df, "duration", "event", ["x1", "x2"], penalizer=0.1)
+    assert np.all(np.isfinite(m.coef)) and np.all(np.isfinite(m.se_coef))
+    km = curves.kaplan_meier(df, "duration", "event").collect()
+    assert all(0 <= r["lower"] <= r["survival"] <= r["upper"] <= 1 for r in km)
+    surv = [r["survival"] for r in sorted(km, key=lambda r: r["t"])]
+    assert all(a >= b for a, b in zip(surv, surv[1:]))
+    loss = breslow.neg_log_partial_likelihood(df, "duration", "event")
+    assert np.isfinite(loss)
+    c = concordance.c_index_value(df.withColumn("r", F.col("x1")), "duration", "event", "r")
+    assert 0.5 < c < 1.0

@@ -40,6 +40,7 @@ CASES = [
     (statistics.cumulative_hazard_by_channel, statistics.CUMULATIVE_HAZARD_BY_CHANNEL_SQL,
      ["acquisition_channel", "t"]),
     (statistics.channel_retention_curves, statistics.CHANNEL_RETENTION_CURVES_SQL, ["traffic_source", "t"]),
+    (statistics.signup_cohort_retention, statistics.SIGNUP_COHORT_RETENTION_SQL, ["signup_month", "t"]),
     (statistics.cox_gradient_hessian, statistics.COX_GRADIENT_HESSIAN_SQL, ["user_id"]),
     (statistics.cox_nloglik_at_margin, statistics.COX_NLOGLIK_AT_MARGIN_SQL, ["loss_at_zero"]),
     (statistics.concordance_index, statistics.CONCORDANCE_INDEX_SQL, ["c_index"]),
