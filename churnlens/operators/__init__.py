@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators of the churn survival pipeline."""
+"""DataFrame-to-DataFrame operators of the churn survival analytics."""

@@ -45,7 +45,7 @@ def feature_frames(items: DataFrame, events: DataFrame, as_of: Column | None = N
     With ``materialize=True`` the per-buyer lifecycle and the per-session table
     are checkpointed to the shared folder: each is read by several branches
     (labels and both window joins; the gap lookup's rows and bucket summary),
-    and without the checkpoint every read would recompute its pipeline.
+    and without the checkpoint every read would recompute its upstream plan.
     """
     as_of = lifecycle.as_of_value(items) if as_of is None else as_of
     lc = lifecycle.purchase_lifecycle(items)

@@ -10,6 +10,7 @@ from churnlens.sources.schemas import MART_COLUMNS
 
 
 def scored(spark, risks):
+    """Mart rows made up for the test, with the given risk values."""
     rows = [(i + 1, 30, "F", "Search", 10.0, 1.0, 0.0, 0.0, 0.0, 1.0, 5, 1, float(r)) for i, r in enumerate(risks)]
     schema = ", ".join(f"{c} {t}" for c, t in zip(MART_COLUMNS + ["risk"], [
         "bigint", "int", "string", "string", "double", "double", "double", "double", "double", "double", "int",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import breslow, concordance, cox, curves, diagnostics, prepare
 
+# A ten-row survival table made up for the test.
 TEN = [
     (1, 0, 1, 1.0, 22, 9.0), (2, 0, 1, 1.0, 35, 7.0), (3, 5, 1, 1.0, 41, 7.0), (4, 5, 1, 0.6, 29, 4.0),
     (5, 12, 1, 1.0, 53, 5.0), (6, 30, 1, 0.4, 47, 2.0), (7, 90, 1, 0.5, 31, 3.0), (8, 90, 0, 1.0, 60, 3.0),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import clickstream, lifecycle, mart, prepare
 
+# Every account, order item and click below is made up for the test.
 USERS = [
     (1, 30, "F", "Search"), (2, 41, "M", "Email"), (3, 25, "M", "Search"), (4, 52, "F", "Organic"),
     (5, 33, "F", "Search"), (6, 19, "M", "Email"), (7, 60, "F", "Display"),

@@ -28,6 +28,7 @@ def click(i, user, session, seq, kind, day, loaded_day, seconds=0):
     return (i, user, session, seq, kind, created, "/", "Chrome", "Search", "10.0.0.1", T0 + timedelta(days=loaded_day))
 
 
+# The feeds below are made up for the test.
 ITEMS = [
     item(1, 1, 0, "Complete", 40.0, 0), item(2, 1, 1, "Returned", 10.0, 1), item(3, 1, 60, "Complete", 20.0, 60),
     item(4, 2, 5, "Complete", 25.0, 5), item(5, 2, 150, "Shipped", 30.0, 150),
