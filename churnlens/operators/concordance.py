@@ -117,9 +117,11 @@ def concordance_counts(df: DataFrame, duration: str, event: str, risk: str, by:
         sizes = g.groupBy(*gk).agg(F.count(F.lit(1)).alias("m")).collect() if gk else [
             {"m": g.count()}]
         most = max((r["m"] for r in sizes), default=0)
-        # The approximate form needs many buckets only when there are many rows;
-        # about 20 grouped rows per bucket keeps the in-bucket share small.
-        nb = max(1, min(APPROX_BUCKETS, most // 20)) if approx else max(1, -(-most // rows_per_bucket))
+        # A table that fits one in-bucket task is counted exactly; the bucket
+        # grid alone is used only when the grouped rows exceed that.
+        if approx and most <= rows_per_bucket:
+            approx = False
+        nb = APPROX_BUCKETS if approx else max(1, -(-most // rows_per_bucket))
         if nb > 1:
             probs = [i / nb for i in range(1, nb)]
             acc = max(10_000, 4 * nb)
@@ -190,7 +192,7 @@ def approx_concordance_index(df: DataFrame, duration: str, event: str, risk: str
     """Concordance from the bucket grid only (no in-bucket sweep)."""
     res = concordance_counts(df, duration, event, risk, approx=True)
     r = res.iloc[0] if len(res) else None
-    c = None if r is None or not r["comparable"] else float(r["concordant"] / r["comparable"])
+    c = None if r is None or not r["comparable"] else float((r["concordant"] + r["tied"] / 2.0) / r["comparable"])
     return df.sparkSession.createDataFrame([(c,)], "c_index double")
 
 

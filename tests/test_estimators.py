@@ -189,6 +189,9 @@ def test_concordance_matches_brute_force_with_buckets(spark, seed):
     assert (round(got["concordant"]), round(got["tied"]), round(got["comparable"])) == (conc, tied, comp)
     approx = concordance.approx_concordance_index(df, "t", "e", "r").first()["c_index"]
     assert approx == pytest.approx((conc + tied / 2) / comp, rel=3e-3)
+    grid = concordance.concordance_counts(df, "t", "e", "r", approx=True, rows_per_bucket=10).iloc[0]
+    assert (grid["concordant"] + grid["tied"] / 2) / grid["comparable"] == pytest.approx((conc + tied / 2) / comp,
+                                                                                        rel=3e-3)
 
 
 def test_concordance_by_group(spark):
