@@ -77,14 +77,17 @@ def purchase_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def midnight_purchase_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buyer: share of observed item rows placed between 00:00:00 and 04:59:59."""
     return purchases.midnight_purchase_ratio(_frames(spark, tables_dir).observed_items)
 
 
 def cancel_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buyer: share of observed item rows that were cancelled or returned."""
     return purchases.cancel_return_rate(_frames(spark, tables_dir).observed_items)
 
 
 def first_day_burnout_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buyer: share of the window's spend within 25 hours of the first valid purchase."""
     return purchases.first_day_burnout_ratio(_frames(spark, tables_dir).observed_items)
 
 
