@@ -195,6 +195,13 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     return slices.ask_with(rows, told, cut, f"row {kind}, kept string, n_lines long, removed array<long>")
 
 
+def first_seen_text(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` with repeated lines gone from their texts; a document of which nothing but
+    white space is left goes as well."""
+    found = drop_repeated_lines(docs, least_words).where((F.size("removed") == 0) | F.col("kept").rlike(r"[^\x20\x09-\x0D]"))
+    return found.select("row.*", F.col("kept").alias("text")).select(*[f"`{c}`" for c in docs.columns])
+
+
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document of ``documents`` with its text's first-seen lines and what was removed."""
     found = drop_repeated_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
