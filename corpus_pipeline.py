@@ -9,18 +9,47 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnlens.llm import near_duplicates
+from churnlens.llm import lines, mixing, near_duplicates, packing, quality
 from churnlens.session import run_dir
 
 
-def near_duplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that are likely of good quality by the votes of all rules."""
+    return quality.keep_good(docs)
+
+
+def first_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without lines that an earlier document, or an earlier line, has already."""
+    return _measured(lines.first_seen_text(docs))
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
     return near_duplicates.drop_near_duplicates(docs, shingle=3, max_bits=2)
 
 
+def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often, and as much of them, as the mix of sources takes."""
+    return _measured(mixing.mixed_documents(docs))
+
+
+def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of each document's tokens in training sequences."""
+    return packing.packed_documents(spark, docs)
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
-    ("near-duplicate documents", near_duplicate_documents),
+    ("quality rules", good_documents),
+    ("line dedup", first_seen_lines),
+    ("near-duplicates", distinct_documents),
+    ("source mix", mixed_sources),
+    ("packing", packed_sequences),
 ]
 
 
