@@ -24,7 +24,7 @@ BLOCK_WORDS = 512
 SHARDS = 64
 WEIGHTS = (5, 2, 1)
 #: Documents of a source are laid out in groups of about this many.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4_000
 
 
 def permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarray:

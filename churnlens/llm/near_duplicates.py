@@ -77,7 +77,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
     groups = found.groupBy("root").agg(F.min("low").alias("group_low"))
     linked = found.join(groups, "root").select(F.col("node").alias("print"), "group_low")
     named = prints.join(linked, "print", "left").select("print", F.coalesce("group_low", "low").alias("component_id"))
-    return marked.join(named, "print")
+    # Read anew on both sides, so that Spark can split a fingerprint with very many copies.
+    return marked.join(named.checkpoint(), "print")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:

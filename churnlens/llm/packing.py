@@ -31,7 +31,7 @@ from churnlens.session import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
 #: Rows of one length are numbered in groups of about this many.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4_000
 #: How texts split into words before byte pairs are merged; belongs to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Slices whose numbers meet in one bucket hold about this many slices' worth of them.
 SLICES_PER_BUCKET = 8
 
