@@ -99,7 +99,7 @@ def _cross_bucket(grid: pd.DataFrame):
     return cross, comparable, within_comp
 
 
-def _bucketed(df: DataFrame, risk: str, duration: str, event: str, by: Sequence[str], buckets_per_group):
+def _grouped(df: DataFrame, risk: str, duration: str, event: str, by: Sequence[str]) -> DataFrame:
     g = df.select(*[F.col(c).alias(f"g_{c}") for c in by], F.col(risk).cast("double").alias("risk"),
                   _order_key(duration, event), F.col(event).cast("long").alias("e"))
     g = g.groupBy(*[f"g_{c}" for c in by], "risk", "k").agg(
@@ -112,27 +112,25 @@ def concordance_counts(df: DataFrame, duration: str, event: str, risk: str, by:
     """Concordant, tied and comparable pair counts (per ``by`` group), on the driver."""
     by = list(by)
     gk = [f"g_{c}" for c in by]
-    g = _bucketed(df, risk, duration, event, by, None).persist()
+    g = _grouped(df, risk, duration, event, by).persist()
     try:
         sizes = g.groupBy(*gk).agg(F.count(F.lit(1)).alias("m")).collect() if gk else [
             {"m": g.count()}]
         most = max((r["m"] for r in sizes), default=0)
-        # A table that fits one in-bucket task is counted exactly; the bucket
-        # grid alone is used only when the grouped rows exceed that.
-        if approx and most <= rows_per_bucket:
-            approx = False
         nb = APPROX_BUCKETS if approx else max(1, -(-most // rows_per_bucket))
         if nb > 1:
             probs = [i / nb for i in range(1, nb)]
-            acc = max(10_000, 4 * nb)
+            acc = max(10_000, 10 * nb)
+            # Quantiles over rows, not over groups: a score that many share gets its own bucket.
+            scores = df.select(*[F.col(c).alias(f"g_{c}") for c in by], F.col(risk).cast("double").alias("risk"))
             if gk:
-                cuts = g.groupBy(*gk).agg(F.array_distinct(F.percentile_approx("risk", probs, acc)).alias("cuts"))
+                cuts = scores.groupBy(*gk).agg(F.array_distinct(F.percentile_approx("risk", probs, acc)).alias("cuts"))
                 gb = g.join(F.broadcast(cuts), gk).withColumn(
                     "bucket", F.size(F.filter("cuts", lambda c: c < F.col("risk")))).drop("cuts")
             else:
                 from pyspark.ml.feature import Bucketizer
 
-                cuts = g.agg(F.percentile_approx("risk", probs, acc)).first()[0]
+                cuts = scores.agg(F.percentile_approx("risk", probs, acc)).first()[0]
                 splits = [-float("inf")] + sorted(set(float(c) for c in cuts if np.isfinite(c))) + [float("inf")]
                 gb = Bucketizer(splits=splits, inputCol="risk", outputCol="__b").transform(g)
                 gb = gb.withColumn("bucket", F.col("__b").cast("int")).drop("__b")

@@ -1,98 +1,40 @@
 """Exact order statistics without sending a column to the driver.
 
-``kth_smallest`` narrows a band of values that must contain the wanted ranks:
-an approximate quantile sketch proposes bounds, one aggregate counts the rows
-below and inside them, and the loop repeats on the band until it holds few
-enough rows.  Only then are the band's distinct values and their counts
-collected.  Every step is a distributed aggregate, and the driver never holds
-more than ``collect_limit`` (value, count) pairs.
+Values are counted, the distinct ones sorted over many partitions, and the partitions'
+sums (one number each) say where a wanted rank lies.  Only that partition's running
+total is worked out.  Ties of any size are one row, and every table size goes the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10_000
-COLLECT_LIMIT = 200_000
-MAX_ACCURACY = 2**31 - 1
-
-
-def _band(values: DataFrame, lo, hi) -> DataFrame:
-    v = F.col("v")
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    return values.filter(cond)
-
-
-def _search(values: DataFrame, ranks: list[int], n: int, collect_limit: int) -> dict[int, float]:
-    """Resolve a cluster of nearby ranks by narrowing one band of values."""
-    lo = hi = None
-    below, size = 0, n
-    accuracy = SKETCH_ACCURACY
-    for _ in range(64):
-        band = _band(values, lo, hi)
-        if size <= collect_limit:
-            rows = band.groupBy("v").count().orderBy("v").collect()
-            out, seen, i = {}, below, 0
-            for r in rows:
-                seen += r["count"]
-                while i < len(ranks) and ranks[i] <= seen:
-                    out[ranks[i]] = r["v"]
-                    i += 1
-            return out
-        margin = 4.0 / accuracy
-        qa = max(0.0, (ranks[0] - below - 1) / size - margin)
-        qb = min(1.0, (ranks[-1] - below) / size + margin)
-        new_lo, new_hi = band.agg(F.percentile_approx("v", [qa, qb], accuracy)).first()[0]
-        stats = band.agg(
-            F.count_if(F.col("v") < new_lo).alias("lt"),
-            F.count_if((F.col("v") >= new_lo) & (F.col("v") <= new_hi)).alias("inside"),
-        ).first()
-        holds = below + stats["lt"] < ranks[0] and ranks[-1] <= below + stats["lt"] + stats["inside"]
-        if holds and new_lo == new_hi:
-            return {r: new_lo for r in ranks}
-        if holds and stats["inside"] < size:
-            below += stats["lt"]
-            size = stats["inside"]
-            lo, hi = new_lo, new_hi
-        elif accuracy >= MAX_ACCURACY:
-            raise RuntimeError("exact quantile search did not converge")
-        else:
-            accuracy = min(accuracy * 8, MAX_ACCURACY)
-    raise RuntimeError("exact quantile search did not converge")
+from churnlens.session import ensure_checkpoint_dir
 
+SKETCH_ACCURACY = 10_000
 
-def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int], n: int | None = None,
-                 collect_limit: int = COLLECT_LIMIT) -> dict[int, float]:
-    """Values at 1-based ``ranks`` among the non-null values of ``column``.
 
-    Adjacent ranks (such as the two middle ones of a median) share one search.
-    """
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    if n is None:
-        n = values.count()
-    ranks = sorted(set(int(r) for r in ranks))
-    if not ranks:
-        return {}
-    if ranks[0] < 1 or ranks[-1] > n:
-        raise ValueError(f"ranks {ranks} outside 1..{n}")
-    clusters, current = [], [ranks[0]]
-    for r in ranks[1:]:
-        if r - current[-1] <= 1:
-            current.append(r)
-        else:
-            clusters.append(current)
-            current = [r]
-    clusters.append(current)
-    out: dict[int, float] = {}
-    for cl in clusters:
-        out.update(_search(values, cl, n, collect_limit))
+def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int]) -> dict[int, float]:
+    """Values at 1-based ``ranks`` among the non-null values of ``column``."""
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = df.select(F.col(column).cast("double").alias("v")).where("v IS NOT NULL").groupBy("v").count()
+    # Checkpointed, so that sums and running totals see the same partitions.
+    counted = counted.orderBy("v").withColumn("part", F.spark_partition_id()).checkpoint()
+    before, parts = 0, []
+    for part, n in sorted(tuple(r) for r in counted.groupBy("part").agg(F.sum("count")).collect()):
+        parts.append((part, before, before + n))
+        before += n
+    running = F.sum("count").over(Window.partitionBy("part").orderBy("v"))
+    out = {}
+    for rank in sorted({int(r) for r in ranks}):
+        if not 1 <= rank <= before:
+            raise ValueError(f"rank {rank} outside 1..{before}")
+        part, start = next((p, a) for p, a, b in parts if rank <= b)
+        reached = counted.where(F.col("part") == part).withColumn("seen", running + start).where(F.col("seen") >= rank)
+        out[rank] = reached.agg(F.min("v")).first()[0]
     return out
 
 
@@ -102,7 +44,7 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     if n == 0:
         return None
     lo_rank, hi_rank = (n + 1) // 2, n // 2 + 1
-    vals = kth_smallest(df, column, [lo_rank, hi_rank], n=n)
+    vals = kth_smallest(df, column, [lo_rank, hi_rank])
     return (vals[lo_rank] + vals[hi_rank]) / 2.0
 
 

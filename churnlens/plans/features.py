@@ -26,7 +26,7 @@ def dataset_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 def valid_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct order items that count as purchases."""
     items = read_order_items(spark, tables_dir)
-    return lifecycle.valid_purchases(lifecycle.distinct_items(items)).select(
+    return lifecycle.distinct_items(lifecycle.valid_purchases(items)).select(
         "id", "user_id", "status", "created_at", "sale_price")
 
 

@@ -1,16 +1,16 @@
 """Modelling queries: boosted Cox fits, seeded searches, scores and alert export.
 
 Search trials are trained together in shared passes (one ``model_id`` per
-trial, or per trial and fold).  Results of the search and of the final fit are
-kept per input for the life of the session, so the queries that report on
-the same run (importances, loss curve, hold-out concordance, alert export)
-reuse one fit instead of repeating it.
+trial, or per trial and fold).  The queries that report on one training run
+(importances, loss curve, hold-out concordance, alert export) share its fit: the
+last few fits are kept for the session under a checksum of the mart's rows, so
+a changed mart is always trained anew.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -115,7 +115,9 @@ def run_cross_validated_search(inp: ModelInputs, trials: list[BoostParams], k: i
     specs = {t * k + f: p for t, p in enumerate(trials) for f in range(k)}
     rows = inp.rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(trials) * k - 1))).alias("model_id"))
     rows = rows.withColumn("role", (F.col("fold") != (F.col("model_id") % k)).cast("int"))
-    _, margins = boosting.fit_boosted_cox_many(rows, inp.features, specs, KEY, T, E, bin_rows=inp.rows)
+    # Split points come from the rows a model trains on, never from its held-out fold.
+    among = {tuple(m for m in specs if m % k == f): inp.rows.filter(F.col("fold") != f) for f in range(k)}
+    _, margins = boosting.fit_boosted_cox_many(rows, inp.features, specs, KEY, T, E, bin_rows=among)
     held = margins.filter(F.col("role") == 0).join(inp.rows.select(KEY, T, E), KEY)
     scores = {r["model_id"]: r["c_index"] for r in
               concordance.concordance_index(held, T, E, "F", by=["model_id"]).collect()}
@@ -145,15 +147,22 @@ class TrainingRun:
     check_margins: DataFrame
 
 
-_RUNS: dict = {}
+_FITS: dict[tuple, TrainingRun] = {}
+FITS_KEPT = 2
 
 
-def training_run(spark: SparkSession, mart: DataFrame, cache_key: str | None = None) -> TrainingRun:
-    """Split, ten-trial search, final 150-round fit on the train rows (cached per input)."""
-    key = (spark.sparkContext.applicationId, cache_key) if cache_key else None
-    if key is not None and key in _RUNS:
-        return _RUNS[key]
+def _checksum(mart: DataFrame) -> tuple:
+    """Equal for marts with the same columns and rows, in any order."""
+    rows = mart.agg(F.count("*"), F.sum(F.xxhash64(*mart.columns).cast("decimal(38,0)"))).first()
+    return (mart.sparkSession.sparkContext.applicationId, *mart.columns, *rows)
+
+
+def training_run(spark: SparkSession, mart: DataFrame) -> TrainingRun:
+    """Split, ten-trial search, final 150-round fit on the train rows."""
+    key = _checksum(mart)
     inp = model_inputs(mart)
+    if key in _FITS:
+        return replace(_FITS[key], inputs=inp)
     trials = draw_trials()
     c, best, check = run_search(inp, trials, CHECK_PARAMS)
     p = trials[best]
@@ -161,13 +170,14 @@ def training_run(spark: SparkSession, mart: DataFrame, cache_key: str | None = N
                         FINAL_ROUNDS, p.seed)
     model, margins = fit_on_train(inp, final)
     run = TrainingRun(inp, trials, c, best, model, margins.persist(), check[0], check[1])
-    if key is not None:
-        _RUNS[key] = run
+    _FITS[key] = run
+    for old in list(_FITS)[:-FITS_KEPT]:
+        del _FITS[old]
     return run
 
 
 def _run(spark: SparkSession, tables_dir: str) -> TrainingRun:
-    return training_run(spark, load_mart(spark, tables_dir), cache_key=f"mart:{tables_dir}")
+    return training_run(spark, load_mart(spark, tables_dir))
 
 
 def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,8 +272,8 @@ def churn_model_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_table(run: TrainingRun) -> DataFrame:
     """Imputed mart rows of the design set with the model's rescaled risk and tier."""
     imputed = prepare.impute_sentinel(run.inputs.mart, run.inputs.velocity_median)
-    scored = imputed.join(run.margins.select(KEY, "F"), KEY)
-    return alerts.risk_alerts(scored, "F")
+    scored = imputed.join(run.margins.select(KEY, F.exp("F").alias("risk")), KEY)
+    return alerts.risk_alerts(scored, "risk")
 
 
 def export_alerts(spark: SparkSession, run: TrainingRun, csv_path: str) -> DataFrame:
@@ -285,5 +295,5 @@ def end_to_end_churn_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     mart_path = output_dir(spark, "tables", "end_to_end_mart")
     mart = write_feature_mart(spark, tables_dir, mart_path).select(*MART_COLUMNS)
-    run = training_run(spark, mart, cache_key=f"sources:{tables_dir}")
+    run = training_run(spark, mart)
     return export_alerts(spark, run, output_dir(spark, "exports", "end_to_end_alerts_csv"))

@@ -1,8 +1,9 @@
 """CSV hand-over of the mart and the alert table.
 
 Spark writes a folder of UTF-8 part files with a header row each, replacing
-what the target held; nulls are empty fields.  Reading back uses the declared
-schema, checks the header names, fails on malformed rows and fails when the
+what the target held.  A null is an empty field and an empty text a pair of quotes;
+blanks at the edges of a text, quotes and backslashes come back as they were.  Reading
+back uses the declared schema, checks the header names, fails on malformed rows and fails when the
 path does not exist.
 """
 
@@ -18,16 +19,21 @@ from churnlens.sources.tables import InputMissing
 
 log = logging.getLogger(__name__)
 
+#: Quotes inside a text are doubled, so a backslash is an ordinary character.
+_FORM = {"header": True, "encoding": "UTF-8", "escape": '"',
+         "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: What an empty field reads as before it becomes null; no text has this character.
+_NULL = "\x01"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("nullValue", "").csv(path))
+    df.write.mode("overwrite").options(**_FORM).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        df = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
-              .option("enforceSchema", False).option("mode", "FAILFAST").option("nullValue", "").csv(path))
+        df = (spark.read.schema(schema).options(**_FORM).option("enforceSchema", False)
+              .option("mode", "FAILFAST").option("nullValue", _NULL).option("emptyValue", "").csv(path))
         df.schema  # resolves the path now, so a missing file fails here
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):

@@ -63,3 +63,15 @@ def test_csv_handover_round_trip_and_missing_path(spark, tmp_path):
     assert all(r["gender"] is None for r in back)
     with pytest.raises(InputMissing):
         read_csv(spark, str(tmp_path / "nothing-here"), ALERTS)
+
+
+def test_csv_handover_keeps_blanks_quotes_and_empty_text(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from churnlens.sources.csv_handoff import hand_over
+
+    # Made up to break a careless CSV file.
+    texts = ["Search ", " Search", "", None, 'say "hi"', '"', "back\\slash", "\\", "a,b", "é"]
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("text", T.StringType())])
+    df = spark.createDataFrame(list(enumerate(texts)), schema)
+    assert [r["text"] for r in hand_over(df, str(tmp_path / "texts"), schema).orderBy("id").collect()] == texts

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import breslow, concordance, cox, curves, diagnostics, prepare
+from churnlens.operators import breslow, concordance, cox, curves, diagnostics, prepare, quantiles
 
 # A ten-row survival table made up for the test.
 TEN = [
@@ -214,11 +214,24 @@ def test_exact_median_refinement(spark):
     big = spark.createDataFrame([(float(v),) for v in x], "v double")
     from churnlens.operators.quantiles import kth_smallest
 
-    got = kth_smallest(big, "v", [1, 2500, 2501, 5001], collect_limit=300)
+    got = kth_smallest(big, "v", [1, 2500, 2501, 5001])
     s = np.sort(x)
     assert [got[k] for k in (1, 2500, 2501, 5001)] == [s[0], s[2499], s[2500], s[5000]]
 
 
+def test_median_between_two_heavily_repeated_values(spark):
+    df = spark.range(4000).select((F.when(F.col("id") < 2000, 3.0).otherwise(8.0)).alias("v"))
+    assert quantiles.exact_median(df, "v") == 5.5
+
+
+def test_approximate_concordance_with_two_heavy_neighbouring_scores(spark):
+    # Score 2 churns first, score 1 later; a few others lie around them.
+    rows = [(1, 1, 2.0)] * 500 + [(5, 1, 1.0)] * 500 + [(3, 1, i / 100) for i in range(100)]
+    df = spark.createDataFrame(rows, "t int, e int, r double")
+    exact = concordance.concordance_index(df, "t", "e", "r").first()["c_index"]
+    assert concordance.approx_concordance_index(df, "t", "e", "r").first()["c_index"] == pytest.approx(exact, rel=3e-3)
+
+
 def test_split_quotas_and_folds(spark):
     rows = [(i, int(i % 3 == 0)) for i in range(1, 1001)]
     df = spark.createDataFrame(rows, "user_id long, is_churned int")
