@@ -188,11 +188,10 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
             "removed": pa.array(removed, pa.list_(pa.int64())),
         })
 
-    kind = rows.select("row").schema["row"].dataType.simpleString()
     told = slices.shared(slices.ask(rows, halves, slices.PACKED))
     asked = slices.ask_with(rows, told, variants, slices.PACKED)
     told = asked.groupBy("bucket").applyInArrow(_earlier, "slice int, data binary")
-    return slices.ask_with(rows, told, cut, f"row {kind}, kept string, n_lines long, removed array<long>")
+    return slices.ask_with(rows, told, cut, slices.with_row(rows, "kept string, n_lines long, removed array<long>"))
 
 
 def first_seen_text(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

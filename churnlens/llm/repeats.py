@@ -76,8 +76,7 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
         whole = np.unique(whole[np.isin(least, slices.unpack(told)[0])])
         return slices.pack(whole, whole, buckets, own.column("slice")[0].as_py())
 
-    kind = rows.select("row").schema["row"].dataType.simpleString()
-    schema = f"row {kind}, kept string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
+    schema = slices.with_row(rows, "kept string, n_words long, n_removed long, spans array<struct<start: long, end: long>>")
 
     def cut(own: pa.Table, told: pa.Table) -> pa.Table:
         words = Words(slices.column(own, "text"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 20
 #: Slices whose numbers meet in one bucket hold about this many slices' worth of them.
@@ -44,6 +45,11 @@ def in_slices(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> tuple[DataFram
     ), count
 
 
+def with_row(rows: DataFrame, more: str) -> T.StructType:
+    """The schema of a result that holds ``row`` as it came, and the fields ``more``."""
+    return T.StructType([rows.schema["row"], *T.StructType.fromDDL(more).fields])
+
+
 def ordered(rows: pa.Table) -> pa.Table:
     """A slice's rows in ascending id (null first), the same on each evaluation."""
     return rows.take(pc.sort_indices(rows, [("id", "ascending"), ("tie", "ascending")], null_placement="at_start"))
@@ -100,12 +106,12 @@ def shared(asked: DataFrame) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(_shared, "slice int, data binary")
 
 
-def ask(rows: DataFrame, work: Callable[[pa.Table], Iterator[pa.Table] | pa.Table], schema: str) -> DataFrame:
+def ask(rows: DataFrame, work: Callable[[pa.Table], Iterator[pa.Table] | pa.Table], schema: str | T.StructType) -> DataFrame:
     """``work`` on each slice."""
     return rows.groupBy("slice").applyInArrow(work, schema)
 
 
-def ask_with(rows: DataFrame, told: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+def ask_with(rows: DataFrame, told: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str | T.StructType) -> DataFrame:
     """``work`` on each slice and on what was told to it."""
     def one(own: pa.Table, got: pa.Table) -> pa.Table:
         return work(own, got)
