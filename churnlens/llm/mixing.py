@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.words import Words, mixed, slices
+from churnlens.llm.words import Words, mixed, slices, text_key
 from churnlens.session import ensure_checkpoint_dir
 
 BLOCK_WORDS = 512
@@ -174,12 +174,11 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> D
     A document comes once for each pass over its source that takes any of it, with the
     words taken, joined as they were.  Rows that repeat both ``doc_id`` and text count once.
     """
-    tie = F.xxhash64("text")
-    keyed = docs.withColumn("__tie", tie).dropDuplicates(["doc_id", "__tie"])
-    sized = _sized(keyed, F.struct("doc_id", "__tie").alias("key"))
+    keyed = docs.withColumns(text_key())
+    sized = _sized(keyed, "__id", "__tie").dropDuplicates(["__id", "__tie"]).checkpoint()
     taken = mix(sized, share, most).select("row", F.explode("parts").alias("p"))
     taken = taken.groupBy("row", "p.turn").agg(F.sort_array(F.collect_list(F.struct("p.start", "p.end"))).alias("__parts"))
-    taken = taken.join(sized, "row").select(F.col("key.doc_id").alias("__id"), F.col("key.__tie").alias("__key"), "__parts")
+    taken = taken.join(sized, "row").select("__id", "__tie", F.col("turn").alias("__turn"), "__parts")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, parts: pa.Array) -> pa.Array:
@@ -196,7 +195,9 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> D
             out.append(text.as_py() if whole else "\n".join(data[words.starts[a] : words.ends[b - 1]].decode() for a, b in stretches))
         return pa.array(out, pa.string())
 
-    joined = keyed.join(taken, keyed["doc_id"].eqNullSafe(taken["__id"]) & (keyed["__tie"] == taken["__key"]))
+    joined = keyed.join(taken, ["__id", "__tie"])
+    # Repeated rows meet in one task here, so all but one can go without moving texts again.
+    joined = joined.dropDuplicates(["__id", "__tie", "__turn"])
     return joined.withColumn("text", cut("text", "__parts")).select(*[f"`{c}`" for c in docs.columns])
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.components import components
 from churnlens.llm.simhash import simhash
+from churnlens.llm.words import text_key
 from churnlens.session import ensure_checkpoint_dir
 
 BLOCKS = 5
@@ -86,10 +87,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -
     smallest ``doc_id``, and of several such rows the one whose text hashes lowest."""
     first = near_duplicate_groups(docs, shingle, max_bits)
     first = first.groupBy("component_id").agg(F.min_by("tie", F.struct(F.col("doc_id").isNull(), "doc_id", "tie")).alias("tie"))
-    names = [f"`{c}`" for c in docs.columns]
-    same = docs.withColumn("__tie", F.xxhash64("text")).alias("d").join(
-        first.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.component_id")) & (F.col("d.__tie") == F.col("f.tie")))
-    return same.select("d.*").dropDuplicates(["doc_id", "__tie"]).select(*names)
+    first = first.select(F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias("__id"), F.col("tie").alias("__tie"))
+    # Repeated rows meet in one task here, so all but one can go without moving texts again.
+    kept = docs.withColumns(text_key()).join(first, ["__id", "__tie"]).dropDuplicates(["__id", "__tie"])
+    return kept.select(*[f"`{c}`" for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

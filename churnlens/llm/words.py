@@ -13,11 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Texts are handled in slices of about this many bytes.
 SLICE_BYTES = 1 << 20
 
 
+def text_key() -> dict[str, Column]:
+    """Columns ``__id`` and ``__tie``, never null, that tell ``doc_id`` and ``text`` of a row."""
+    return {"__id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "__tie": F.xxhash64("text")}
+
+
 def _table(*ranges: tuple[int, int]) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     for low, high in ranges:
