@@ -103,8 +103,12 @@ def mix(rows: DataFrame, share: float = 1.5, most: float = 2.0, block: int = BLO
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     wanted = targets([sizes[s] for s in names], share, most)
-    known = rows.sparkSession.createDataFrame(
-        [(s, i, sizes[s], wanted[i]) for i, s in enumerate(names)], "source string, number int, source_size long, target double")
+    known = rows.sparkSession.createDataFrame(pa.table({
+        "source": pa.array(names, pa.string()),
+        "number": pa.array(range(len(names)), pa.int32()),
+        "source_size": pa.array([sizes[s] for s in names], pa.int64()),
+        "target": pa.array(wanted, pa.float64()),
+    }))
     rows = rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["source"])).drop("source")
 
     groups = rows.count() // GROUP_ROWS + 1
@@ -158,7 +162,9 @@ def _picks(spark: SparkSession, sizes: list[int], wanted: list[int], block: int,
             [pa.array(number, pa.int32()), pa.array(chosen), pa.array(words), pa.array(shard, pa.int32()), pa.array(turn, pa.int32())],
             names=["number", "block", "words", "shard", "turn"])
 
-    return spark.range(int(sum(slots))).select(pick("id").alias("p")).select("p.*")
+    # Filters on the result would otherwise run the function again, in workers of its own.
+    once = pick.asNondeterministic()
+    return spark.range(int(sum(slots))).select(once("id").alias("p")).select("p.*")
 
 
 def _sized(docs: DataFrame, *columns: Column | str) -> DataFrame:
