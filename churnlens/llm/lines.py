@@ -10,6 +10,9 @@ lists pairs: each line is held against the earliest one of its kind.
 Long lines have many deletions, and most lines have no near copy.  Lines one edit apart
 are equal before their middle or after it, so a first exchange of half-line hashes leaves
 only lines that share a half with another line, and only deletions from the other half.
+
+Short lines differ in one word by chance, so they put in nothing but themselves and go
+only if an earlier line has the same words.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from churnlens.llm import slices
 from churnlens.llm.words import Words, mixed
 
-#: Shorter lines repeat by chance and stay.
+#: Shorter lines are one word apart by chance and go only if all words are equal.
 LEAST_WORDS = 5
 #: A variant: its hash, the place of the word left out (-1: none), and its line.
 _VARIANT = np.dtype([("hash", "<u8"), ("place", "<i4"), ("line", "<u4"), ("id", "<i8")])
@@ -37,7 +40,7 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
 
 
 class _Lines:
-    """The lines of a slice that have enough words, with hashes of any stretch of them."""
+    """The lines of a slice that have words, with hashes of any stretch of them."""
 
     def __init__(self, texts: pa.Array, least_words: int):
         self.words = words = Words(texts)
@@ -51,32 +54,40 @@ class _Lines:
         first = np.searchsorted(words.starts, np.append(begins, len(words.data)))
         count = first[1:] - first[:-1]
         self.total = len(begins)
-        self.number = np.flatnonzero(count >= least_words)
+        self.number = np.flatnonzero(count)
         self.first, self.count = first[:-1][self.number], count[self.number]
         with np.errstate(over="ignore"):
             self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes() * _powers(_BASE, len(words)), dtype=np.uint64)])
             self.back = _powers(_INVERSE, len(words) + 1)
             self.whole = self.stretch(self.first, self.count)
+        self.short = self.count < least_words
+        # Never equal to a longer line that lacks a word.
+        self.whole[self.short] = mixed(~self.whole[self.short])
 
     def stretch(self, first: np.ndarray, count: np.ndarray) -> np.ndarray:
         """Hash of ``count`` words from ``first`` on, wherever they stand."""
         return mixed((self.sums[first + count] - self.sums[first]) * self.back[first] + count.astype(np.uint64))
 
-    def halves(self) -> np.ndarray:
+    def halves(self, lines: np.ndarray) -> np.ndarray:
         """Four hashes for each line: head and tail, as the shorter and as the longer of two."""
-        out = []
+        out, first, count = [], self.first[lines], self.count[lines]
         with np.errstate(over="ignore"):
-            for shorter in (self.count, self.count - 1):
+            for shorter in (count, count - 1):
                 head, salt = shorter // 2, shorter.astype(np.uint64) * np.uint64(4)
                 tail = shorter - head
-                out.append(mixed(self.stretch(self.first, head) + salt))
-                out.append(mixed(self.stretch(self.first + self.count - tail, tail) + salt + np.uint64(1)))
+                out.append(mixed(self.stretch(first, head) + salt))
+                out.append(mixed(self.stretch(first + count - tail, tail) + salt + np.uint64(1)))
         return np.array(out)
 
     def earliest(self) -> np.ndarray:
         """The first of each distinct line."""
         return np.sort(np.unique(self.whole, return_index=True)[1])
 
+    def by_length(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first of each distinct line: those with enough words for edits, and the short ones."""
+        each = self.earliest()
+        return each[~self.short[each]], each[self.short[each]]
+
     def deletions(self, lines: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash, place and line of each deletion at places ``low`` to ``high - 1``."""
         many = np.maximum(high - low, 0)
@@ -126,7 +137,8 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     Lines are split at line feeds and earlier means a smaller ``doc_id`` (null comes
     first), or further up in the same text.  The first of equal or nearly equal lines
     stays; of rows with the same ``doc_id``, one fixed by their texts counts as the
-    earlier.  Lines with fewer than ``least_words`` words stay.  Null texts stay null.
+    earlier.  Lines with fewer than ``least_words`` words go only if an earlier one has the
+    same words; lines without words stay.  Null texts stay null.
 
     Returns the columns of ``docs`` in a struct ``row`` (all but ``text``) with ``kept``
     (the lines left), ``n_lines`` and ``removed`` (numbers of the removed lines, from 0).
@@ -136,7 +148,8 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
 
     def halves(own: pa.Table) -> pa.Table:
         lines = _Lines(slices.column(slices.ordered(own), "text"), least_words)
-        keys = np.unique(lines.halves()[:, lines.earliest()])
+        each, short = lines.by_length()
+        keys = np.unique(np.concatenate([lines.halves(each).ravel(), lines.whole[short]]))
         return slices.pack(keys, keys, buckets, _number(own))
 
     def variants(own: pa.Table, told: pa.Table) -> pa.Table:
@@ -144,10 +157,11 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
             return slices.pack(np.zeros(0, _VARIANT), np.zeros(0, np.uint64), buckets, 0)
         own_rows = slices.ordered(own)
         lines = _Lines(slices.column(own_rows, "text"), least_words)
-        each = lines.earliest()
-        halves = lines.halves()[:, each]
+        each, short = lines.by_length()
+        elsewhere = slices.unpack(told)[0]
+        halves = lines.halves(each)
         _, place, times = np.unique(halves, return_inverse=True, return_counts=True)
-        known = (times[place.reshape(halves.shape)] > 1) | np.isin(halves, slices.unpack(told)[0])
+        known = (times[place.reshape(halves.shape)] > 1) | np.isin(halves, elsewhere)
         number = lines.count[each]
         parts = [(lines.whole[each], np.full(len(each), -1), each)]
         # Equal heads leave the tail to differ, and the other way round; each place once.
@@ -157,6 +171,8 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
         parts.append(lines.deletions(each[tail], np.zeros(len(until), np.int64), np.minimum(until, number[tail])))
         near = known.any(axis=0)
         parts[0] = tuple(x[near] for x in parts[0])
+        short = short[np.isin(lines.whole[short], elsewhere)]
+        parts.append((lines.whole[short], np.full(len(short), -1), short))
         hashes, places, line = (np.concatenate(x) for x in zip(*parts))
         out = np.empty(len(hashes), _VARIANT)
         ids = slices.column(own_rows, "id").fill_null(np.iinfo(np.int64).min).to_numpy()
