@@ -64,20 +64,24 @@ def close_links(prints: DataFrame, max_bits: int = 2, blocks: int = BLOCKS, crow
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, tie, print, component_id)``, one row for each document.
-
-    ``print`` is the text's SimHash and ``component_id`` the smallest ``doc_id`` that is
-    reachable over fingerprints that differ in ``max_bits`` bits or fewer.  Null and empty
-    texts have the fingerprint zero and link like any other; a null ``doc_id`` is never the
-    smallest unless the group has no other.  ``tie`` is a hash of the text.
+    """``(doc_id, tie, print, root, component_id)``, one row for each document.
+
+    ``print`` is the text's SimHash.  ``root`` is the least fingerprint reachable over
+    fingerprints that differ in ``max_bits`` bits or fewer, and tells groups apart;
+    ``component_id`` is the group's smallest ``doc_id``, which other groups may have too.
+    Null and empty texts have the fingerprint zero and link like any other; a null
+    ``doc_id`` is never the smallest unless the group has no other.  ``tie`` is a hash of
+    the text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.select("doc_id", F.xxhash64("text").alias("tie"), simhash("text", shingle).alias("print")).checkpoint()
     prints = marked.groupBy("print").agg(F.min("doc_id").alias("low")).checkpoint()
     found = components(close_links(prints, max_bits)).join(prints.withColumnRenamed("print", "node"), "node")
     groups = found.groupBy("root").agg(F.min("low").alias("group_low"))
-    linked = found.join(groups, "root").select(F.col("node").alias("print"), "group_low")
-    named = prints.join(linked, "print", "left").select("print", F.coalesce("group_low", "low").alias("component_id"))
+    linked = found.join(groups, "root").select(F.col("node").alias("print"), "root", "group_low")
+    named = prints.join(linked, "print", "left").select(
+        "print", F.coalesce("root", "print").alias("root"), F.coalesce("group_low", "low").alias("component_id")
+    )
     # Read anew on both sides, so that Spark can split a fingerprint with very many copies.
     return marked.join(named.checkpoint(), "print")
 
@@ -86,8 +90,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -
     """``docs`` with one document left of each near-duplicate group: the one with the
     smallest ``doc_id``, and of several such rows the one whose text hashes lowest."""
     first = near_duplicate_groups(docs, shingle, max_bits)
-    first = first.groupBy("component_id").agg(F.min_by("tie", F.struct(F.col("doc_id").isNull(), "doc_id", "tie")).alias("tie"))
-    first = first.select(F.coalesce(F.col("component_id").cast("string"), F.lit("")).alias("__id"), F.col("tie").alias("__tie"))
+    first = first.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("lost"), "doc_id", "tie")).alias("first"))
+    first = first.select(F.coalesce(F.col("first.doc_id").cast("string"), F.lit("")).alias("__id"), F.col("first.tie").alias("__tie"))
     # Repeated rows meet in one task here, so all but one can go without moving texts again.
     kept = docs.withColumns(text_key()).join(first, ["__id", "__tie"]).dropDuplicates(["__id", "__tie"])
     return kept.select(*[f"`{c}`" for c in docs.columns])
