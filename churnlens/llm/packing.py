@@ -19,7 +19,7 @@ import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,9 @@ GROUP_ROWS = 4_000
 #: How texts split into words before byte pairs are merged; belongs to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A text may hold this mark; it is one token, with the id after the last rank.
+END_OF_TEXT = "<|endoftext|>"
+
 Step = tuple[tuple[int, ...], int]
 
 
@@ -42,7 +45,7 @@ Step = tuple[tuple[int, ...], int]
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(text: Column | str, vocabulary: str, most: int = SEQUENCE_TOKENS) -> Column:
@@ -55,7 +58,7 @@ def token_pieces(text: Column | str, vocabulary: str, most: int = SEQUENCE_TOKEN
 
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encode = _encoding(vocabulary).encode_ordinary
+        encode = partial(_encoding(vocabulary).encode, allowed_special="all")
         out = []
         for text in texts:
             ids = np.array([*encode(text.as_py() or ""), 0], "<u4")
