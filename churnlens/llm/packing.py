@@ -81,27 +81,27 @@ def fillings(lengths: list[int], counts: dict[int, int], gap: int, most: int, st
     found: dict[tuple[int, ...], int] = {}
     left = steps
 
-    def look(gap: int, top: int, chosen: tuple[int, ...]) -> bool:
+    def look(gap: int, below: int, fits: bool, chosen: tuple[int, ...]) -> bool:
+        """Go on with the first ``below`` lengths; ``fits`` if one more of the last would."""
         nonlocal left
-        at = bisect_right(lengths, min(gap, top)) - 1
-        fits = False
-        while at >= 0:
+        for at in range(min(below, bisect_right(lengths, gap)) - 1, -1, -1):
             length = lengths[at]
-            at -= 1
-            if chosen.count(length) >= counts[length]:
-                continue
-            fits = True
-            left -= 1
-            if look(gap - length, length, (*chosen, length)):
-                return True
-            if left <= 0:
-                return True
+            most = min(counts[length], gap // length)
+            for times in range(most, 0, -1):
+                fits = True
+                left -= 1
+                if look(gap - times * length, at, times < most, chosen + (length,) * times):
+                    return True
+                if left <= 0:
+                    return True
+                if not at:
+                    break  # fewer of the shortest leave room for nothing else
         if not fits:
             found[chosen] = gap
             return gap == 0
         return False
 
-    look(gap, gap, ())
+    look(gap, len(lengths), False, ())
     return sorted(found, key=lambda x: (found[x], len(x)))[:most] or [()]
 
 
@@ -142,7 +142,7 @@ def packing_plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS, width: int
         rest = counts | {top: counts[top] - 1}
         return iter([(top, *more) for more in fillings(lengths, rest, size - top, width)])
 
-    path: list[tuple[dict[int, int], Iterator, int, Step | None]] = [(counts, branches(counts), 0, None)] if counts else []
+    path: list[tuple[dict[int, int], Iterator, int, Step | None]] = [(counts, branches(counts), 0, None)] if fewest > bound else []
     while path and fewest > bound and steps:
         steps -= 1
         left, options, used, _ = path[-1]
