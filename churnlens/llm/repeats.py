@@ -1,18 +1,15 @@
 """Repeated passages: words that lie in a long sequence found elsewhere too.
 
-The suffixes of all texts (one from each word on) form a tree in which a node with two
-or more leaves is a passage that occurs that often.  The tree is never held whole:
-
-1. Suffixes are split by short prefixes.  One whose short prefix no other slice and no
-   other place holds is a leaf of its own and needs no longer look.  A passage of
-   ``size`` words is found through the least-hashed ``SEED`` words in it, which every
-   copy of the passage agrees on, so about one suffix in a dozen is enough here.
-2. What is left is split again by the longer prefix of ``size`` words, into groups that
-   fit in memory.  Sorted by that prefix, equal neighbours are the leaves below one
-   deep node: a repeat.
+A passage of ``size`` words or more repeats exactly if each window of ``size`` words in
+it does, so equal windows show every repeat, however long:
+
+1. A window is found through the least-hashed ``SEED`` words in it, which every copy of
+   it agrees on.  Slices exchange these seeds first; a window whose seed no other slice
+   has can only repeat in its own slice.
+2. Windows whose seed another slice has are exchanged as well, and equal ones are repeats.
 3. Repeats that overlap join into maximal spans, and their words are removed.
 
-Prefixes are compared by 64-bit hashes.
+Seeds and windows are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from pyspark.sql import functions as F
 from churnlens.llm import slices
 from churnlens.llm.words import Words, followed_by, window_hashes
 
-#: Words in the short prefix.
+#: Words in a seed.
 SEED = 12
 
 
