@@ -1,10 +1,9 @@
 """Modelling queries: boosted Cox fits, seeded searches, scores and alert export.
 
-Search trials are trained together in shared passes (one ``model_id`` per
-trial, or per trial and fold).  The queries that report on one training run
-(importances, loss curve, hold-out concordance, alert export) share its fit: the
-last few fits are kept for the session under a checksum of the mart's rows, so
-a changed mart is always trained anew.
+Search trials are fitted side by side (one model per trial, or per trial and fold).
+The queries that report on one training run (importances, loss curve, hold-out
+concordance, alert export) share its fit: the last few runs are kept for the session
+under a checksum of the mart's rows, so a changed mart is always trained anew.
 """
 
 from __future__ import annotations
@@ -29,9 +28,11 @@ SEARCH_ROUNDS = 100
 FINAL_ROUNDS = 150
 FOLDS = 3
 SEED = 42
-# Fixed parameters of the standard model whose trees and predictions are reported.
-CHECK_PARAMS = BoostParams(learning_rate=0.05, max_depth=4, min_child_weight=3, subsample=0.8,
-                           colsample_bytree=0.8, rounds=FINAL_ROUNDS, seed=SEED)
+#: The rows that models are fitted to; the others are held out.
+TRAIN = "split = 'train'"
+#: Fixed parameters of the standard model whose trees and predictions are reported.
+STANDARD = BoostParams(learning_rate=0.05, max_depth=4, min_child_weight=3, subsample=0.8,
+                       colsample_bytree=0.8, rounds=FINAL_ROUNDS, seed=SEED)
 
 
 def draw_trials(n: int = SEARCH_TRIALS, seed: int = SEED, rounds: int = SEARCH_ROUNDS) -> list[BoostParams]:
@@ -65,36 +66,16 @@ def model_inputs(mart: DataFrame) -> ModelInputs:
     return ModelInputs(rows, design.features, design.velocity_median, mart)
 
 
-def _trial_rows(inp: ModelInputs, n: int) -> DataFrame:
-    return inp.rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("model_id")) \
-        .withColumn("role", (F.col("split") == "train").cast("int"))
-
-
 def _holdout_scores(margins: DataFrame, inp: ModelInputs, role: int = 0) -> DataFrame:
     return margins.filter(F.col("role") == role).join(inp.rows.select(KEY, T, E), KEY)
 
 
-def run_search(inp: ModelInputs, trials: list[BoostParams], extra: BoostParams | None = None):
-    """Train every trial on the train split and score hold-out concordance.
-
-    ``extra`` (the standard-parameter model) is trained in the same passes as
-    model ``len(trials)``; it takes no part in choosing the best trial.
-    """
-    specs = dict(enumerate(trials))
-    if extra is not None:
-        specs[len(trials)] = extra
-    train_rows = inp.rows.filter(F.col("split") == "train")
-    models, margins = boosting.fit_boosted_cox_many(_trial_rows(inp, len(specs)), inp.features, specs, KEY, T, E,
-                                                    bin_rows=train_rows)
-    margins = margins.persist()
+def run_search(inp: ModelInputs, trials: list[BoostParams]) -> tuple[dict[int, float | None], int]:
+    """Fit every trial to the train split; hold-out concordance of each, and the best trial."""
+    _, margins = boosting.fit_boosted_cox_many(inp.rows, inp.features, dict(enumerate(trials)), TRAIN, KEY, T, E)
     scores = concordance.concordance_index(_holdout_scores(margins, inp), T, E, "F", by=["model_id"]).collect()
-    c = {r["model_id"]: r["c_index"] for r in scores if r["model_id"] < len(trials)}
-    best = max(range(len(trials)), key=lambda i: (c.get(i) if c.get(i) is not None else -1.0, -i))
-    check = None
-    if extra is not None:
-        m = len(trials)
-        check = (models[m], margins.filter(F.col("model_id") == m).select(KEY, "role", "F"))
-    return c, best, check
+    c = {r["model_id"]: r["c_index"] for r in scores}
+    return c, max(range(len(trials)), key=lambda i: (c.get(i) if c.get(i) is not None else -1.0, -i))
 
 
 def search_table(spark: SparkSession, trials, c, best, cols=None) -> DataFrame:
@@ -111,13 +92,10 @@ def search_table(spark: SparkSession, trials, c, best, cols=None) -> DataFrame:
 
 
 def run_cross_validated_search(inp: ModelInputs, trials: list[BoostParams], k: int = FOLDS):
-    """Each trial trained on k-1 folds and scored on the held-out fold, all in shared passes."""
+    """Each trial fitted to k-1 folds and scored on the held-out fold."""
     specs = {t * k + f: p for t, p in enumerate(trials) for f in range(k)}
-    rows = inp.rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(trials) * k - 1))).alias("model_id"))
-    rows = rows.withColumn("role", (F.col("fold") != (F.col("model_id") % k)).cast("int"))
-    # Split points come from the rows a model trains on, never from its held-out fold.
-    among = {tuple(m for m in specs if m % k == f): inp.rows.filter(F.col("fold") != f) for f in range(k)}
-    _, margins = boosting.fit_boosted_cox_many(rows, inp.features, specs, KEY, T, E, bin_rows=among)
+    # Split points too come from the rows a model is fitted to, never from its held-out fold.
+    _, margins = boosting.fit_boosted_cox_many(inp.rows, inp.features, specs, {m: f"fold <> {m % k}" for m in specs}, KEY, T, E)
     held = margins.filter(F.col("role") == 0).join(inp.rows.select(KEY, T, E), KEY)
     scores = {r["model_id"]: r["c_index"] for r in
               concordance.concordance_index(held, T, E, "F", by=["model_id"]).collect()}
@@ -127,12 +105,10 @@ def run_cross_validated_search(inp: ModelInputs, trials: list[BoostParams], k: i
     return per_fold, mean, best
 
 
-def fit_on_train(inp: ModelInputs, params: BoostParams):
-    """One model on the train split; test rows are scored and tracked for the loss curve."""
-    rows = inp.rows.withColumn("model_id", F.lit(0)).withColumn("role", (F.col("split") == "train").cast("int"))
-    models, margins = boosting.fit_boosted_cox_many(rows, inp.features, {0: params}, KEY, T, E,
-                                                    bin_rows=inp.rows.filter(F.col("split") == "train"))
-    return models[0], margins.select(KEY, "role", "F")
+def fit_on_train(inp: ModelInputs, params: BoostParams) -> tuple[BoostedModel, DataFrame]:
+    """One model fitted to the train split; test rows are scored and tracked for the loss curve."""
+    model, margins = boosting.fit_boosted_cox(inp.rows, inp.features, params, TRAIN, KEY, T, E)
+    return model, margins.select(KEY, "role", "F")
 
 
 @dataclass
@@ -143,8 +119,6 @@ class TrainingRun:
     best: int
     model: BoostedModel
     margins: DataFrame
-    check_model: BoostedModel
-    check_margins: DataFrame
 
 
 _FITS: dict[tuple, TrainingRun] = {}
@@ -164,12 +138,9 @@ def training_run(spark: SparkSession, mart: DataFrame) -> TrainingRun:
     if key in _FITS:
         return replace(_FITS[key], inputs=inp)
     trials = draw_trials()
-    c, best, check = run_search(inp, trials, CHECK_PARAMS)
-    p = trials[best]
-    final = BoostParams(p.learning_rate, p.max_depth, p.min_child_weight, p.subsample, p.colsample_bytree,
-                        FINAL_ROUNDS, p.seed)
-    model, margins = fit_on_train(inp, final)
-    run = TrainingRun(inp, trials, c, best, model, margins.persist(), check[0], check[1])
+    c, best = run_search(inp, trials)
+    model, margins = fit_on_train(inp, replace(trials[best], rounds=FINAL_ROUNDS))
+    run = TrainingRun(inp, trials, c, best, model, margins)
     _FITS[key] = run
     for old in list(_FITS)[:-FITS_KEPT]:
         del _FITS[old]
@@ -182,8 +153,8 @@ def _run(spark: SparkSession, tables_dir: str) -> TrainingRun:
 
 def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten seeded trials of 100 rounds, each scored by hold-out concordance."""
-    run = _run(spark, tables_dir)
-    return search_table(spark, run.trials, run.c_index, run.best)
+    trials = draw_trials()
+    return search_table(spark, trials, *run_search(model_inputs(load_mart(spark, tables_dir)), trials))
 
 
 def cross_validated_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +167,7 @@ def cross_validated_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boosted_cox_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trees of the 150-round standard-parameter fit on the train rows, one row per node."""
-    return tree_table(spark, _run(spark, tables_dir).check_model)
+    return tree_table(spark, fit_on_train(model_inputs(load_mart(spark, tables_dir)), STANDARD)[0])
 
 
 def tree_table(spark: SparkSession, model: BoostedModel) -> DataFrame:
@@ -210,9 +181,9 @@ def tree_table(spark: SparkSession, model: BoostedModel) -> DataFrame:
 
 
 def boosted_cox_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relative risk exp(margin) of every design row, from the standard-parameter model
-    (trained on the train rows in the same passes as the search)."""
-    return _run(spark, tables_dir).check_margins.select(KEY, F.exp("F").alias("risk"))
+    """Relative risk exp(margin) of every design row, from the standard-parameter model."""
+    _, margins = fit_on_train(model_inputs(load_mart(spark, tables_dir)), STANDARD)
+    return margins.select(KEY, F.exp("F").alias("risk"))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
