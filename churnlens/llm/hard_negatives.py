@@ -39,6 +39,10 @@ MOST_CODES = 64
 FIRST_CELLS = 2
 #: Queries that meet a piece of a cell at once.
 QUERIES_PER_LOT = 20_000
+#: Queries whose cells one task looks up.
+QUERIES_PER_TASK = 500
+#: Visits that are passed on at once.
+VISITS = 10_000
 #: Scores worked out at once.
 SCORES = 1 << 21
 
@@ -129,18 +133,20 @@ def _visits(cells: Cells, begin: int, end: int | None) -> Callable[[Iterator[pd.
     """Each query once for every piece of the cells it visits, from the ``begin``-th cell on."""
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for number, vector in enumerate(_matrix(batch["vector"])):
-                pieces = []
+            asked: list[int] = []
+            pieces: list[tuple[int, int]] = []
+            for number, (vector, low) in enumerate(zip(_matrix(batch["vector"]), batch["low"].tolist())):
                 for turn, (bound, cell) in enumerate(cells.visited_by(vector)):
                     # One more than the bound, for what rounding may have taken from it.
-                    if turn == end or bound + 1 < batch["low"].iat[number]:
+                    if turn == end or bound + 1 < low:
                         break
                     if turn >= begin:
                         pieces += [(cell, piece) for piece in range(cells.pieces[cell])]
-                if pieces:
-                    own = batch.iloc[np.full(len(pieces), number)].reset_index(drop=True)
-                    own["cell"], own["piece"] = np.array(pieces).T
-                    yield own
+                asked += [number] * (len(pieces) - len(asked))
+                if pieces and (len(pieces) >= VISITS or number + 1 == len(batch)):
+                    cell, piece = np.array(pieces).T
+                    yield batch.iloc[asked].assign(cell=cell, piece=piece)
+                    asked, pieces = [], []
     return visit
 
 
@@ -156,7 +162,8 @@ def search(rows: DataFrame, cells: Cells, queries: DataFrame, same_label: bool,
     window from ``low`` to ``high`` that scores must lie in.  Found rows have the query's
     label, or any other, and never its ``vec_id``.  Equal scores come by ``found``.
     """
-    lots = queries.count() // QUERIES_PER_LOT + 1
+    count = queries.count()
+    lots, tasks = count // QUERIES_PER_LOT + 1, count // QUERIES_PER_TASK + 1
     rows = rows.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
 
     def score(asked: pa.Table, rows: pa.Table) -> pa.Table:
@@ -181,7 +188,7 @@ def search(rows: DataFrame, cells: Cells, queries: DataFrame, same_label: bool,
         return pa.table(dict(zip(names, (np.concatenate(p) for p in zip(*parts)))))
 
     def visited(asked: DataFrame, begin: int, end: int | None) -> DataFrame:
-        asked = asked.mapInPandas(_visits(cells, begin, end), QUERY + ", cell long, piece long")
+        asked = asked.repartition(tasks, "vec_id").mapInPandas(_visits(cells, begin, end), QUERY + ", cell long, piece long")
         keys = ["cell", "piece", "lot"]
         asked = asked.withColumn("lot", F.pmod(F.xxhash64("vec_id"), F.lit(lots)).cast("int"))
         return asked.groupBy(keys).cogroup(rows.groupBy(keys)).applyInArrow(score, "vec_id long, place int, found long, score double")
