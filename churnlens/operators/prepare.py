@@ -92,10 +92,13 @@ def design_matrix(mart: DataFrame, key: str = "user_id") -> Design:
     """
     med = sentinel_median(mart)
     enc = fit_encoder(mart)
-    imputed = impute_sentinel(mart, med)
-    frame = imputed.filter(F.col("age").isNotNull()).select(
-        key, "age", *BEHAVIOUR_COLUMNS, *enc.dummies(), DURATION, EVENT)
-    return Design(frame, ["age", *BEHAVIOUR_COLUMNS, *enc.dummy_names], med, enc)
+    return Design(design_rows(mart, med, enc, key), ["age", *BEHAVIOUR_COLUMNS, *enc.dummy_names], med, enc)
+
+
+def design_rows(mart: DataFrame, median: float | None, encoder: Encoder, key: str = "user_id") -> DataFrame:
+    """Model rows of ``mart`` with a median and levels that are already known."""
+    return impute_sentinel(mart, median).filter(F.col("age").isNotNull()).select(
+        key, "age", *BEHAVIOUR_COLUMNS, *encoder.dummies(), DURATION, EVENT)
 
 
 def signed_survival_label(df: DataFrame, duration: str = DURATION, event: str = EVENT,

@@ -113,3 +113,14 @@ def current_mart(spark: SparkSession, state_dir: str) -> DataFrame:
     if prev is None:
         return spark.createDataFrame([], MART)
     return st.read("mart", prev.version, MART)
+
+
+def mart_at(spark: SparkSession, state_dir: str, cutoff: datetime) -> DataFrame:
+    """The mart as the last refresh up to ``cutoff`` left it.
+
+    Every committed version stays readable: a refresh writes new folders and removes none.
+    Whoever runs the refresh may delete folders of versions that no report compares with.
+    """
+    st = VersionedState(spark, state_dir)
+    known = [c.version for c in st.commits() if datetime.fromisoformat(c.meta["cutoff"]) <= cutoff]
+    return st.read("mart", known[-1], MART) if known else spark.createDataFrame([], MART)

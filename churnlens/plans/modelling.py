@@ -55,6 +55,7 @@ class ModelInputs:
     rows: DataFrame          # design rows with split and fold
     features: list[str]
     velocity_median: float | None
+    encoder: prepare.Encoder
     mart: DataFrame
 
 
@@ -63,7 +64,7 @@ def model_inputs(mart: DataFrame) -> ModelInputs:
     split = prepare.stratified_split(design.frame).select(KEY, "split")
     folds = prepare.stratified_folds(design.frame).select(KEY, "fold")
     rows = design.frame.join(split, KEY).join(folds, KEY).persist()
-    return ModelInputs(rows, design.features, design.velocity_median, mart)
+    return ModelInputs(rows, design.features, design.velocity_median, design.encoder, mart)
 
 
 def _holdout_scores(margins: DataFrame, inp: ModelInputs, role: int = 0) -> DataFrame:

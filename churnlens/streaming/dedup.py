@@ -3,9 +3,8 @@
 Each click id is written once, whenever its repeat arrives: the stream keeps
 the ids it has seen in its state store (no watermark, since repeats may be
 arbitrarily late), and the file sink with a checkpoint writes every
-micro-batch exactly once, also across restarts.  For very large id sets use
-the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+micro-batch exactly once, also across restarts.  The ids are kept in RocksDB, on disk,
+since their number only grows.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.sources.schemas import SITE_EVENTS
+from churnlens.streaming.state import large_state
 
 
 def start_event_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -26,4 +26,5 @@ def start_event_dedup(spark: SparkSession, source: str, sink: str, checkpoint: s
     writer = (clicks.dropDuplicates(["event_id"]).writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with large_state(spark):
+        return writer.start()

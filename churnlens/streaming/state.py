@@ -11,6 +11,8 @@ offers MERGE, this is the smallest layout that makes reruns and restarts safe.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -18,6 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB, on disk, unless the session names a store.
+
+    A stream takes over the session's settings when it starts, so they are put back at once.
+    """
+    chosen = spark.conf.get(_PROVIDER, None)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if chosen not in (None, default):
+        yield
+        return
+    spark.conf.set(_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PROVIDER)
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int

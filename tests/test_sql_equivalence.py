@@ -6,7 +6,7 @@ import pytest
 
 from churnlens.operators import feature_sql as fs
 from churnlens.plans import alerting, data_quality, features, preparation, statistics
-from churnlens.streaming import sessions
+from churnlens.streaming import help_prompts, sessions
 from tests.conftest import assert_same_rows, run_duckdb, tables_dir, to_pandas
 
 CASES = [
@@ -68,3 +68,13 @@ def test_session_table_matches_expected_sql(spark):
     got = to_pandas(sessions.session_table(sessions.signed_in_clicks(read_site_events(spark, where))))
     assert_same_rows(got, run_duckdb(sessions.STREAMING_SESSION_METRICS_SQL, where), ["user_id", "session_id"],
                      rel=1e-9)
+
+
+def test_help_prompts_match_expected_sql(spark):
+    from churnlens.sources.tables import read_site_events
+
+    where = tables_dir("sf0.01")
+    clicks = help_prompts.session_clicks(read_site_events(spark, where))
+    found = clicks.select("user_id", "session_id", help_prompts.first_prompt(clicks["clicks"]).alias("prompt"))
+    got = to_pandas(found.where("prompt IS NOT NULL").select("user_id", "session_id", "prompt.*"))
+    assert_same_rows(got, run_duckdb(help_prompts.HELP_PROMPTS_SQL, where), ["user_id", "session_id"])

@@ -11,6 +11,7 @@ from churnlens.operators import mart
 from churnlens.plans.incremental import current_mart, refresh_mart
 from churnlens.sources.schemas import ORDER_ITEMS, SITE_EVENTS
 from churnlens.streaming.dedup import start_event_dedup
+from churnlens.streaming.help_prompts import current_prompts, start_help_prompts
 from churnlens.streaming.mart_stream import start_mart_stream, streamed_mart
 from churnlens.streaming.sessions import current_sessions, session_table, signed_in_clicks, start_session_metrics
 from churnlens.streaming.state import VersionedState
@@ -119,3 +120,21 @@ def test_mart_stream_equals_batch(spark, feeds, tmp_path):
                           str(tmp_path / "state"), str(tmp_path / "ck"), max_files_per_trigger=1)
     q.awaitTermination()
     assert rows(streamed_mart(spark, str(tmp_path / "state"))) == rows(mart.feature_mart(shoppers, items, events))
+
+
+def test_late_clicks_move_prompts_and_restarts_keep_them(spark, tmp_path):
+    # Made-up sessions.  In "a" a late click makes the prompt earlier, in "b" it takes it back.
+    early = [click(1, 1, "a", 1, "product", 0, 0, 0), click(2, 1, "a", 4, "cart", 0, 0, 40), click(3, 1, "a", 5, "home", 0, 0, 41),
+             click(4, 1, "a", 6, "product", 0, 0, 42), click(5, 1, "a", 7, "cart", 0, 0, 44),
+             click(6, 2, "b", 1, "product", 0, 0, 0), click(7, 2, "b", 3, "cart", 0, 0, 5), click(8, 2, "b", 4, "home", 0, 0, 6),
+             click(9, 3, "c", 1, "home", 0, 0, 0), click(10, 3, "c", 2, "home", 0, 0, 1), click(11, 3, "c", 3, "home", 0, 0, 2)]
+    late = [click(20, 1, "a", 2, "cart", 0, 9, 3), click(21, 1, "a", 3, "product", 0, 9, 4), click(22, 2, "b", 2, "home", 0, 9, 2), early[1]]
+
+    def run(part, clicks):
+        spark.createDataFrame(clicks, SITE_EVENTS).write.parquet(f"{tmp_path}/in/{part}")
+        start_help_prompts(spark, f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/looks", f"{tmp_path}/checkpoint").awaitTermination()
+        return {r["session_id"]: (r["event_id"], r["context_switch_density"], r["cart_add_velocity"])
+                for r in current_prompts(spark, f"{tmp_path}/looks").collect()}
+
+    assert run(1, early) == {"a": (4, 4 / (42 / 60 + 1), 40.0), "b": (8, 3 / (6 / 60 + 1), 5.0)}
+    assert run(2, late) == {"a": (21, 3 / (4 / 60 + 1), 3.0)}
