@@ -5,29 +5,37 @@ event and k_i < k_j.  Rows are first grouped by (risk, k), which collapses the
 heavy ties of tree models and of integer scores.  Risk is then cut into
 buckets at sketched quantiles, so equal scores always share a bucket:
 
-* pairs in different buckets are counted from a (bucket × k) count grid, whose
-  size is bounded by buckets × distinct durations;
-* pairs inside a bucket are counted exactly by one pandas task per bucket,
-  sweeping the bucket's grouped rows in risk order with a running histogram
-  over k (no pair is ever materialised).
+* Pairs in different buckets are counted level by level.  Halve the buckets again and
+  again: each pair is parted exactly once, with the higher risk in the upper half.  So for
+  every half that is halved, events of its upper part meet later rows of its lower part,
+  which a running sum over k counts.
+* Pairs inside a bucket are counted by one pandas task per bucket, sweeping the bucket's
+  grouped rows in risk order with a running histogram over k.
+
+No pair is ever materialised, counts are whole numbers, and all of them stay on the
+executors until one row per group is left.  A task holds one bucket, or the distinct k
+(whole days) of one half.
 
 ``approx`` skips the in-bucket sweep and counts in-bucket pairs as half
 concordant, which is exact for single-valued buckets and otherwise errs by at
-most half the in-bucket share of comparable pairs (reported in ``max_error``).
+most half the in-bucket share of comparable pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import ensure_checkpoint_dir
+
 ROWS_PER_BUCKET = 500_000
 APPROX_BUCKETS = 2_000
-MAX_GRID = 20_000_000
 SWEEP_CHUNK = 512
 
 
@@ -35,165 +43,98 @@ def _order_key(duration: str, event: str):
     return (F.col(duration).cast("long") * 2 + (1 - F.col(event).cast("long"))).alias("k")
 
 
-def _within_bucket_kernel(sweep_chunk: int = SWEEP_CHUNK):
-    """Per-bucket exact count, built as a closure over numpy/pandas only so the
-    Python workers need nothing else to run it."""
-
-    def _within_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Exact concordant and tied weights among rows of one risk bucket."""
-        keys = [c for c in pdf.columns if c.startswith("g_")] + ["bucket"]
-        head = {c: pdf[c].iloc[0] for c in keys}
-        pdf = pdf.sort_values(["risk", "k"], kind="mergesort")
-        risk = pdf["risk"].to_numpy()
-        k = pdf["k"].to_numpy()
-        cnt = pdf["cnt"].to_numpy(dtype=np.float64)
-        ev = pdf["ev"].to_numpy(dtype=np.float64)
-        levels, kidx = np.unique(k, return_inverse=True)
-        hist = np.zeros(len(levels) + 1)
-        conc = tied = 0.0
-        # Chunk boundaries fall between distinct risk values only.
-        starts = np.r_[0, np.nonzero(np.diff(risk))[0] + 1]
-        bounds = list(starts[::max(1, len(starts) // max(1, len(risk) // sweep_chunk))]) + [len(risk)]
-        bounds = sorted(set(int(b) for b in bounds))
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            r, ki, c, e = risk[a:b], kidx[a:b], cnt[a:b], ev[a:b]
-            # Rows of earlier chunks have strictly lower risk: count those with larger k.
-            above = np.cumsum(hist[::-1])[::-1]
-            conc += float((e * above[ki + 1]).sum())
-            lower = r[None, :] < r[:, None]
-            equal = r[None, :] == r[:, None]
-            later = ki[None, :] > ki[:, None]
-            conc += float((e[:, None] * (lower & later) * c[None, :]).sum())
-            tied += float((e[:, None] * (equal & later) * c[None, :]).sum())
-            np.add.at(hist, ki, c)
-        out = dict(head)
-        out.update(concordant=conc, tied=tied)
-        return pd.DataFrame([out])
-
-    return _within_bucket
-
-
-def _cross_bucket(grid: pd.DataFrame):
-    """Concordant pairs across buckets and comparable pairs, from the count grid."""
-    b = grid["bucket"].to_numpy().astype(int)
-    kv, ki = np.unique(grid["k"].to_numpy(), return_inverse=True)
-    nb, nk = b.max() + 1, len(kv)
-    cnt = np.zeros((nb, nk))
-    ev = np.zeros((nb, nk))
-    np.add.at(cnt, (b, ki), grid["cnt"].to_numpy(dtype=float))
-    np.add.at(ev, (b, ki), grid["ev"].to_numpy(dtype=float))
-    # above[b, k] = rows with bucket < b and k' > k
-    lower_rows = np.cumsum(cnt, axis=0) - cnt
-    above = np.cumsum(lower_rows[:, ::-1], axis=1)[:, ::-1]
-    above = np.concatenate([above[:, 1:], np.zeros((nb, 1))], axis=1)
-    cross = float((ev * above).sum())
-    # comparable[k] = events at k times rows with larger k (any bucket)
-    col_cnt = cnt.sum(axis=0)
-    larger = np.cumsum(col_cnt[::-1])[::-1]
-    larger = np.r_[larger[1:], 0.0]
-    comparable = float((ev.sum(axis=0) * larger).sum())
-    # comparable pairs inside each bucket
-    inb = np.cumsum(cnt[:, ::-1], axis=1)[:, ::-1]
-    inb = np.concatenate([inb[:, 1:], np.zeros((nb, 1))], axis=1)
-    within_comp = (ev * inb).sum(axis=1)
-    return cross, comparable, within_comp
-
-
-def _grouped(df: DataFrame, risk: str, duration: str, event: str, by: Sequence[str]) -> DataFrame:
-    g = df.select(*[F.col(c).alias(f"g_{c}") for c in by], F.col(risk).cast("double").alias("risk"),
-                  _order_key(duration, event), F.col(event).cast("long").alias("e"))
-    g = g.groupBy(*[f"g_{c}" for c in by], "risk", "k").agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum("e").alias("ev"))
-    return g
+def _sweep(rows: pd.DataFrame) -> pd.DataFrame:
+    """Concordant and tied pairs among the rows of one bucket."""
+    rows = rows.sort_values(["risk", "k"], kind="stable")
+    risk, n, events = (rows[c].to_numpy() for c in ("risk", "n", "events"))
+    levels, k = np.unique(rows["k"].to_numpy(), return_inverse=True)
+    seen = np.zeros(len(levels) + 1, np.int64)
+    concordant = tied = 0
+    # Chunks end between distinct risks only.
+    starts = np.r_[0, np.flatnonzero(np.diff(risk)) + 1]
+    bounds = np.r_[starts[np.unique(np.searchsorted(starts, np.arange(0, len(risk), SWEEP_CHUNK)).clip(max=len(starts) - 1))], len(risk)]
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        # All rows of earlier chunks have a lower risk: count those with a larger k.
+        after = np.cumsum(seen[::-1])[::-1]
+        concordant += int((events[a:b] * after[k[a:b] + 1]).sum())
+        later = k[a:b, None] < k[None, a:b]
+        pairs = events[a:b, None] * n[None, a:b]
+        concordant += int(pairs[later & (risk[a:b, None] > risk[None, a:b])].sum())
+        tied += int(pairs[later & (risk[a:b, None] == risk[None, a:b])].sum())
+        np.add.at(seen, k[a:b], n[a:b])
+    first = rows.iloc[:1].drop(columns=["risk", "k", "n", "events"])
+    return first.assign(concordant=concordant, tied=tied)
+
+
+def _bucketed(grouped: DataFrame, scores: DataFrame, by: list[str], buckets: int) -> DataFrame:
+    """``grouped`` with its risk's ``bucket``, cut at quantiles of all rows' ``scores``: a score
+    that many rows share gets a bucket of its own."""
+    quantiles = F.percentile_approx("risk", [i / buckets for i in range(1, buckets)], max(10_000, 10 * buckets))
+    if buckets == 1:
+        return grouped.withColumn("bucket", F.lit(0))
+    if by:
+        cuts = scores.groupBy(*by).agg(F.array_distinct(quantiles).alias("cuts"))
+        return grouped.join(cuts, by).withColumn("bucket", F.size(F.filter("cuts", lambda c: c < F.col("risk")))).drop("cuts")
+    cuts = sorted({float(c) for c in scores.agg(quantiles).first()[0] or [] if np.isfinite(c)})
+    found = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="risk", outputCol="place").transform(grouped)
+    return found.withColumn("bucket", F.col("place").cast("int")).drop("place")
+
+
+def _later(rows: DataFrame, keys: list[str], events: str, n: str) -> DataFrame:
+    """Per ``keys``: pairs of an event and a row with a larger ``k``."""
+    after = Window.partitionBy(*keys).orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, -1)
+    pairs = F.col(events).cast("decimal(38,0)") * F.coalesce(F.sum(n).over(after), F.lit(0))
+    return rows.withColumn("pairs", pairs.cast("decimal(38,0)"))
 
 
 def concordance_counts(df: DataFrame, duration: str, event: str, risk: str, by: Sequence[str] = (),
-                       approx: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> pd.DataFrame:
-    """Concordant, tied and comparable pair counts (per ``by`` group), on the driver."""
-    by = list(by)
-    gk = [f"g_{c}" for c in by]
-    g = _grouped(df, risk, duration, event, by).persist()
-    try:
-        sizes = g.groupBy(*gk).agg(F.count(F.lit(1)).alias("m")).collect() if gk else [
-            {"m": g.count()}]
-        most = max((r["m"] for r in sizes), default=0)
-        nb = APPROX_BUCKETS if approx else max(1, -(-most // rows_per_bucket))
-        if nb > 1:
-            probs = [i / nb for i in range(1, nb)]
-            acc = max(10_000, 10 * nb)
-            # Quantiles over rows, not over groups: a score that many share gets its own bucket.
-            scores = df.select(*[F.col(c).alias(f"g_{c}") for c in by], F.col(risk).cast("double").alias("risk"))
-            if gk:
-                cuts = scores.groupBy(*gk).agg(F.array_distinct(F.percentile_approx("risk", probs, acc)).alias("cuts"))
-                gb = g.join(F.broadcast(cuts), gk).withColumn(
-                    "bucket", F.size(F.filter("cuts", lambda c: c < F.col("risk")))).drop("cuts")
-            else:
-                from pyspark.ml.feature import Bucketizer
-
-                cuts = scores.agg(F.percentile_approx("risk", probs, acc)).first()[0]
-                splits = [-float("inf")] + sorted(set(float(c) for c in cuts if np.isfinite(c))) + [float("inf")]
-                gb = Bucketizer(splits=splits, inputCol="risk", outputCol="__b").transform(g)
-                gb = gb.withColumn("bucket", F.col("__b").cast("int")).drop("__b")
-        else:
-            gb = g.withColumn("bucket", F.lit(0))
-        gb = gb.persist()
-        grid = gb.groupBy(*gk, "bucket", "k").agg(F.sum("cnt").alias("cnt"), F.sum("ev").alias("ev"))
-        grid_rows = grid.limit(MAX_GRID + 1).toPandas()
-        if len(grid_rows) > MAX_GRID:
-            raise ValueError("concordance grid too large; use fewer buckets")
-        if not approx:
-            schema = ", ".join([f"{c} {t}" for c, t in gb.select(*gk).dtypes] + ["bucket int", "concordant double", "tied double"])
-            within = gb.groupBy(*gk, "bucket").applyInPandas(_within_bucket_kernel(), schema).toPandas()
-        gb.unpersist()
-    finally:
-        g.unpersist()
-    out = []
-    groups = grid_rows.groupby(gk) if gk else [((), grid_rows)]
-    for key, part in groups:
-        key = key if isinstance(key, tuple) else (key,)
-        cross, comparable, within_comp = _cross_bucket(part)
-        rec = {c: v for c, v in zip(by, key)}
-        if approx:
-            conc = cross
-            half = float(within_comp.sum()) * 0.5
-            rec.update(concordant=conc + half, tied=0.0, comparable=comparable,
-                       max_error=half / comparable if comparable else None)
-        else:
-            sel = within
-            for c, v in zip(gk, key):
-                sel = sel[sel[c] == v]
-            conc = cross + float(sel["concordant"].sum())
-            tied = float(sel["tied"].sum())
-            rec.update(concordant=conc, tied=tied, comparable=comparable)
-        out.append(rec)
-    return pd.DataFrame(out)
-
-
-def _py(v):
-    return v.item() if hasattr(v, "item") else v
+                       approx: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``concordant``, ``tied`` and ``comparable`` pairs, one row per group of ``by``.
+
+    With ``approx``, ``unknown`` pairs lie within a bucket, and neither of the first two has them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [f"g{i}" for i in range(len(by))]
+    own = df.select(*[F.col(c).alias(g) for c, g in zip(by, keys)], F.col(risk).cast("double").alias("risk"),
+                    _order_key(duration, event), F.col(event).cast("long").alias("e"))
+    grouped = own.groupBy(*keys, "risk", "k").agg(F.count("*").alias("n"), F.sum("e").alias("events")).checkpoint()
+    most = grouped.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    buckets = APPROX_BUCKETS if approx else max(1, -(-most // rows_per_bucket))
+    placed = _bucketed(grouped, own, keys, buckets)
+    grid = placed.groupBy(*keys, "bucket", "k").agg(F.sum("n").alias("n"), F.sum("events").alias("events"))
+
+    by_k = grid.groupBy(*keys, "k").agg(F.sum("n").alias("n"), F.sum("events").alias("events"))
+    parts = [_later(by_k, keys, "events", "n").select(*keys, F.col("pairs").alias("comparable"))]
+    if buckets > 1:
+        level = F.explode(F.sequence(F.lit(0), F.lit((buckets - 1).bit_length() - 1)))
+        halves = grid.select("*", level.alias("level")).withColumn("upper", F.expr("shiftright(bucket, level) & 1"))
+        halves = halves.groupBy(*keys, "level", F.expr("shiftright(bucket, level + 1)").alias("half"), "k").agg(
+            F.sum(F.col("events") * F.col("upper")).alias("events"), F.sum(F.col("n") * (1 - F.col("upper"))).alias("n"))
+        parts.append(_later(halves, [*keys, "level", "half"], "events", "n").select(*keys, F.col("pairs").alias("concordant")))
+    if approx:
+        parts.append(_later(grid, [*keys, "bucket"], "events", "n").select(*keys, F.col("pairs").alias("unknown")))
+    else:
+        schema = ", ".join([f"{c} {t}" for c, t in placed.select(*keys, "bucket").dtypes] + ["concordant long", "tied long"])
+        parts.append(placed.groupBy(*keys, "bucket").applyInPandas(_sweep, schema).drop("bucket"))
+    names = ["concordant", "tied", "comparable", "unknown"]
+    counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, placed.limit(0).select(*keys, *[
+        F.lit(None).cast("decimal(38,0)").alias(n) for n in names]))
+    sums = [F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names]
+    return counts.groupBy(*keys).agg(*sums).select(*[F.col(g).alias(c) for c, g in zip(by, keys)], *names)
 
 
 def concordance_index(df: DataFrame, duration: str, event: str, risk: str, by: Sequence[str] = ()) -> DataFrame:
     """Exact Harrell's C: concordant, tied, comparable and c_index (per ``by`` group)."""
-    res = concordance_counts(df, duration, event, risk, by)
-    rows = []
-    for r in res.to_dict("records"):
-        comp = int(round(r["comparable"]))
-        c = float((r["concordant"] + r["tied"] / 2.0) / r["comparable"]) if comp > 0 else None
-        rows.append(tuple(_py(r[g]) for g in by) + (int(round(r["concordant"])), int(round(r["tied"])), comp, c))
-    types = ", ".join([f"{c} {t}" for c, t in df.select(*by).dtypes])
-    schema = (types + ", " if types else "") + "concordant bigint, tied bigint, comparable bigint, c_index double"
-    return df.sparkSession.createDataFrame(rows, schema)
+    counts = concordance_counts(df, duration, event, risk, by)
+    c = F.try_divide(F.col("concordant") + F.col("tied") / 2.0, F.col("comparable").cast("double"))
+    return counts.select(*by, "concordant", "tied", "comparable", c.alias("c_index"))
 
 
 def approx_concordance_index(df: DataFrame, duration: str, event: str, risk: str) -> DataFrame:
-    """Concordance from the bucket grid only (no in-bucket sweep)."""
-    res = concordance_counts(df, duration, event, risk, approx=True)
-    r = res.iloc[0] if len(res) else None
-    c = None if r is None or not r["comparable"] else float((r["concordant"] + r["tied"] / 2.0) / r["comparable"])
-    return df.sparkSession.createDataFrame([(c,)], "c_index double")
+    """Concordance from counts per bucket only (no in-bucket sweep)."""
+    counts = concordance_counts(df, duration, event, risk, approx=True)
+    return counts.select(F.try_divide(F.col("concordant") + F.col("unknown") / 2.0, F.col("comparable").cast("double")).alias("c_index"))
 
 
 def c_index_value(df: DataFrame, duration: str, event: str, risk: str) -> float | None:
-    r = concordance_index(df, duration, event, risk).first()
-    return r["c_index"]
+    return concordance_index(df, duration, event, risk).first()["c_index"]

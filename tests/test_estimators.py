@@ -184,13 +184,13 @@ def test_concordance_matches_brute_force_with_buckets(spark, seed):
     risk = rng.integers(0, 25, n).astype(float)
     rows = list(zip(t.tolist(), e.tolist(), risk.tolist()))
     df = spark.createDataFrame(rows, "t int, e int, r double").repartition(5)
-    got = concordance.concordance_counts(df, "t", "e", "r", rows_per_bucket=37).iloc[0]
+    got = concordance.concordance_counts(df, "t", "e", "r", rows_per_bucket=37).first()
     conc, tied, comp = brute_force_concordance(rows)
-    assert (round(got["concordant"]), round(got["tied"]), round(got["comparable"])) == (conc, tied, comp)
+    assert (got["concordant"], got["tied"], got["comparable"]) == (conc, tied, comp)
     approx = concordance.approx_concordance_index(df, "t", "e", "r").first()["c_index"]
     assert approx == pytest.approx((conc + tied / 2) / comp, rel=3e-3)
-    grid = concordance.concordance_counts(df, "t", "e", "r", approx=True, rows_per_bucket=10).iloc[0]
-    assert (grid["concordant"] + grid["tied"] / 2) / grid["comparable"] == pytest.approx((conc + tied / 2) / comp,
+    grid = concordance.concordance_counts(df, "t", "e", "r", approx=True, rows_per_bucket=10).first()
+    assert (grid["concordant"] + grid["unknown"] / 2) / grid["comparable"] == pytest.approx((conc + tied / 2) / comp,
                                                                                         rel=3e-3)
 
 
