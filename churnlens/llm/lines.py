@@ -11,8 +11,8 @@ Long lines have many deletions, and most lines have no near copy.  Lines one edi
 are equal before their middle or after it, so a first exchange of half-line hashes leaves
 only lines that share a half with another line, and only deletions from the other half.
 
-Short lines differ in one word by chance, so they put in nothing but themselves and go
-only if an earlier line has the same words.
+In a short line one word may be all that it says ("Question 5 has answer 42"), so short
+lines put in nothing but themselves and go only if an earlier line has the same words.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from churnlens.llm import slices
 from churnlens.llm.words import Words, mixed
 
-#: Shorter lines are one word apart by chance and go only if all words are equal.
-LEAST_WORDS = 5
+#: Lines are alike if they share nine words in ten; shorter ones go only if all words are equal.
+LEAST_WORDS = 10
 #: A variant: its hash, the place of the word left out (-1: none), and its line.
 _VARIANT = np.dtype([("hash", "<u8"), ("place", "<i4"), ("line", "<u4"), ("id", "<i8")])
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -8,18 +8,20 @@ The plan comes from bin completion.  Around the longest piece left, fillings are
 that no other filling dominates, the fullest first; the search goes down the first one and
 comes back to the others as long as the space already wasted leaves a chance to beat the
 best plan so far.  A best-fit plan is there from the start, and the search ends at a plan
-that no packing can beat, or after a set number of steps.
+that no packing can beat, or after a set number of steps; then the plan may take more
+sequences than the best one would.  No piece is ever left out.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +39,36 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: A text may hold this mark; it is one token, with the id after the last rank.
 END_OF_TEXT = "<|endoftext|>"
+#: White space that is too long for the pattern, which would go back over it character by character.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 Step = tuple[tuple[int, ...], int]
 
 
 @lru_cache(maxsize=1)
-def _encoding(path: str) -> tiktoken.Encoding:
+def _encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """For texts, and for a text that is one word however long it is."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    return words, tiktoken.Encoding("word", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, vocabulary: str) -> list[int]:
+    """The ids of a text's tokens.
+
+    White space of any length is one word, but for its last character where a word follows.
+    """
+    words, word = _encodings(vocabulary)
+    ids, done = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end()
+        if end < len(text) and not text.startswith(END_OF_TEXT, end):
+            end -= 1
+        ids += words.encode(text[done : space.start()], allowed_special="all")
+        ids += word.encode_ordinary(text[space.start() : end])
+        done = end
+    return ids + words.encode(text[done:], allowed_special="all")
 
 
 def token_pieces(text: Column | str, vocabulary: str, most: int = SEQUENCE_TOKENS) -> Column:
@@ -58,10 +81,9 @@ def token_pieces(text: Column | str, vocabulary: str, most: int = SEQUENCE_TOKEN
 
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encode = partial(_encoding(vocabulary).encode, allowed_special="all")
         out = []
         for text in texts:
-            ids = np.array([*encode(text.as_py() or ""), 0], "<u4")
+            ids = np.array([*token_ids(text.as_py() or "", vocabulary), 0], "<u4")
             edges = [0, *range((len(ids) - 1) % most + 1, len(ids) + 1, most)]
             out.append([
                 {"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])}

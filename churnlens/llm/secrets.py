@@ -28,11 +28,15 @@ class Form(NamedTuple):
 
 
 class Class(NamedTuple):
-    """Strings of one character class, reported from ``bits`` of entropy per character on."""
+    """Strings of one character class, and how random they must be.
+
+    The first of ``limits`` whose pattern a string matches tells from how many bits of
+    entropy per character on it is reported.
+    """
 
     kind: str
     pattern: str
-    bits: float
+    limits: tuple[tuple[str, float], ...]
 
 
 FORMS = (
@@ -41,18 +45,34 @@ FORMS = (
     Form("hex", r"[0-9a-f]{32,}", 0, 0),
 )
 WINDOW = 20
-#: A window of 20 random hexadecimal digits has about 3.4 bits, one of 20 random letters and digits about 4.
+START = 500
+#: Of random keys of 24 characters, nine in ten or more reach their limit: a window of 20
+#: has 3.4 bits or so if drawn from hexadecimal digits, 3.8 from lower-case letters, and
+#: 4.1 from all letters and digits.
 CLASSES = (
-    Class("random_hex", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{20,}(?![A-Za-z0-9])", 3.0),
-    Class("random_text", r"[A-Za-z0-9+/_=-]{20,}", 3.8),
+    Class("random_hex", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{20,}(?![A-Za-z0-9])", ((r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", 3.0),)),
+    Class("random_text", r"[A-Za-z0-9+/_=-]{20,}", (
+        (r"^[0-9+/_=-]+$", math.inf),
+        (r"^[a-z]+$|^[A-Z]+$", 3.4),
+        (r"^[a-z0-9]+$|^[A-Z0-9]+$", 3.6),
+        (r"^[A-Za-z]+$", 3.7),
+        (r"", 3.8),
+    )),
 )
+#: Letter pairs that make up half of most English, German, French and Spanish words, and an
+#: eighth of random letters.  A string without digits counts as words if a quarter of its
+#: letters or more begin one.
+COMMON_PAIRS = (
+    "ac ad ai al am an ar as at au be ce ch ci co da de do ea ed ei el en er es et ge ha he hi ic ie il in io is it la "
+    "le li ll lo ma me nd ne ng ns nt om on or os ou pe qu ra re ri ro sc se si ss st ta te th ti to ue um un ur us ve"
+).split()
 #: Not secrets: identifiers in groups, file paths and addresses, words joined by marks, one repeated character.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^/?([a-z0-9_-]{1,15}/)+[a-z0-9_-]*$",
     r"^[A-Za-z]+([_=-][A-Za-z]+)+$",
-    r"(?i)example|sample|placeholder|changeme",
-    r"^(.)\1+$",
+    r"(?i:example|sample|placeholder|changeme)",
+    r"^(?<one>.)\k<one>+$",
 )
 _SPAN = "struct<start: bigint, end: bigint, kind: int, hit: string>"
 
@@ -91,30 +111,42 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     step, one for the character that enters and one for the one that leaves.
     """
     weight = F.lit([0.0] + [n * math.log2(n) for n in range(1, window + 2)])
-    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c).bitwiseAND(F.lit(127)))
-    leaving = F.concat(F.array_repeat(F.lit(-1), window), codes)
-    steps = F.filter(F.zip_with(codes, leaving, lambda a, b: F.struct(a.alias("enters"), b.alias("leaves"))), lambda x: x["enters"].isNotNull())
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
-
-    def step(state: Column, x: Column) -> Column:
-        def counted(counts: Column) -> Column:
-            enters, leaves = counts[x["enters"]], counts[F.greatest(x["leaves"], F.lit(0))]
-            same = x["enters"] == x["leaves"]
-            gained = weight[enters + 1] - weight[enters]
-            lost = F.when(x["leaves"] < 0, 0.0).otherwise(weight[leaves] - weight[F.greatest(leaves - 1, F.lit(0))])
-            total = F.when(same, state["sum"]).otherwise(state["sum"] + gained - lost)
-            moved = F.transform(counts, lambda n, c: n + (c == x["enters"]).cast("int") - (c == x["leaves"]).cast("int"))
-            return F.struct(moved.alias("counts"), total.alias("sum"))
-
-        return _let(counted(state["counts"]), lambda now: F.struct(
-            now["counts"].alias("counts"), now["sum"].alias("sum"),
-            F.when(F.aggregate(now["counts"], F.lit(0), lambda a, n: a + n) == window, F.least(state["least"], now["sum"]))
-            .otherwise(state["least"]).alias("least")))
-
-    least = F.aggregate(steps, start, step, lambda s: s["least"])
+    none = F.lit("")
+    start = F.struct(none.alias("seen"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
+
+    def many(character: Column, within: Column) -> Column:
+        return F.length(within) - F.length(F.replace(within, character, none))
+
+    def step(state: Column, enters: Column) -> Column:
+        def entered(leaves: Column, kept: Column, total: Column) -> Column:
+            gone, new = many(leaves, kept), many(enters, kept)
+            total = total - F.when(leaves == none, 0.0).otherwise(weight[gone + 1] - weight[gone]) + weight[new + 1] - weight[new]
+            return F.struct(F.concat(kept, enters).alias("seen"), total.alias("sum"))
+
+        full = F.length(state["seen"]) == window
+        parts = F.struct(F.when(full, F.left(state["seen"], F.lit(1))).otherwise(none).alias("leaves"),
+                         F.when(full, F.substring(state["seen"], 2, window)).otherwise(state["seen"]).alias("kept"))
+        now = _let(parts, lambda x: entered(x["leaves"], x["kept"], state["sum"]))
+        return _let(now, lambda x: F.struct(x["seen"].alias("seen"), x["sum"].alias("sum"), F.when(
+            F.length(x["seen"]) == window, F.least(state["least"], x["sum"])).otherwise(state["least"]).alias("least")))
+
+    least = F.aggregate(F.split(string, ""), start, step, lambda s: s["least"])
     return F.greatest(F.lit(math.log2(window)) - least / window, F.lit(0.0))
 
 
+def _random_enough(string: Column, limits: tuple[tuple[str, float], ...], window: int) -> Column:
+    """Whether a string reaches its limit and is not made of words."""
+    bits = F.lit(math.inf)
+    for pattern, limit in reversed(limits):
+        bits = F.when(string.rlike(pattern), limit).otherwise(bits)
+    pairs = F.regexp_count(string, F.lit(f"(?i)(?={'|'.join(COMMON_PAIRS)})"))
+    likely = string.rlike("[0-9]") | (pairs * 4 < F.length(string))
+    # A long random string shows at its start; only others need reading to their end.
+    early = highest_entropy(F.left(string, F.lit(START)), window) >= bits
+    late = (F.length(string) > START) & (highest_entropy(string, window) >= bits)
+    return F.when(~likely | (bits == math.inf), False).when(early, True).otherwise(late)
+
+
 def _joined(more: Callable[[Column], Column], spans: Column) -> Column:
     return F.concat(spans, more(spans))
 
@@ -132,11 +164,9 @@ def secret_spans(text: Column | str, forms: tuple[Form, ...] = FORMS, classes: t
 
     def random(known: Column, kind: int, looked: Class) -> Column:
         def secret(x: Column) -> Column:
-            likely = x["hit"].rlike("[0-9]") & x["hit"].rlike("[A-Za-z]")
-            for pattern in allowed:
-                likely &= ~x["hit"].rlike(pattern)
+            likely = ~x["hit"].rlike("|".join(f"(?:{pattern})" for pattern in allowed))
             likely &= ~F.exists(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-            return F.when(likely, highest_entropy(x["hit"], window) >= looked.bits).otherwise(False)
+            return F.when(likely, _random_enough(x["hit"], looked.limits, window)).otherwise(False)
 
         return F.filter(_spans(text, kind, looked.pattern), secret)
 
