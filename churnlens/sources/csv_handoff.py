@@ -2,8 +2,8 @@
 
 Spark writes a folder of UTF-8 part files with a header row each, replacing
 what the target held.  A null is an empty field and an empty text a pair of quotes;
-blanks at the edges of a text, quotes and backslashes come back as they were.  Reading
-back uses the declared schema, checks the header names, fails on malformed rows and fails when the
+blanks at the edges of a text, quotes, backslashes and line breaks come back as they were.
+A text may run over several lines, so each part file is read by one task.  Reading back uses the declared schema, checks the header names, fails on malformed rows and fails when the
 path does not exist.
 """
 
@@ -33,7 +33,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         df = (spark.read.schema(schema).options(**_FORM).option("enforceSchema", False)
-              .option("mode", "FAILFAST").option("nullValue", _NULL).option("emptyValue", "").csv(path))
+              .option("mode", "FAILFAST").option("multiLine", True).option("multiLine", True).option("nullValue", _NULL).option("emptyValue", "").csv(path))
         df.schema  # resolves the path now, so a missing file fails here
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):

@@ -71,7 +71,7 @@ def test_csv_handover_keeps_blanks_quotes_and_empty_text(spark, tmp_path):
     from churnlens.sources.csv_handoff import hand_over
 
     # Made up to break a careless CSV file.
-    texts = ["Search ", " Search", "", None, 'say "hi"', '"', "back\\slash", "\\", "a,b", "é"]
+    texts = ["Search ", " Search", "", None, 'say "hi"', '"', "back\\slash", "\\", "a,b", "é", "two\nlines", "\r", "a\r\n\"b\"\n"]
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("text", T.StringType())])
     df = spark.createDataFrame(list(enumerate(texts)), schema)
     assert [r["text"] for r in hand_over(df, str(tmp_path / "texts"), schema).orderBy("id").collect()] == texts
