@@ -2,10 +2,11 @@
 
 Each Newton step is one Spark aggregate grouped by duration: for the risk set
 it sums w, w·z and w·zzᵀ (upper triangle), and for the events at each
-duration the same sums plus the event count.  The driver turns these
-per-duration rows into reverse running sums, evaluates Efron's correction and
-solves a p×p system.  Customer rows never leave the executors; the driver
-holds (distinct durations) × O(p²) numbers.
+duration the same sums plus the event count.  Tasks' sums are added up on the executors,
+a few at a time, until a few are left.  The driver turns these
+per-duration rows into reverse running sums, evaluates Efron's correction in closed form
+and solves a p×p system.  Customer rows never leave the executors; the driver
+holds (distinct durations) × O(p²) numbers, however many tasks there are.
 
 Features are standardised with the sample deviation.  The objective is
 l(b) - N·penalizer·|b|²/2 in standardised units; coefficients and standard
@@ -23,11 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.special import chi2_sf, normal_two_sided_p
+from churnlens.functions.special import chi2_sf, normal_two_sided_p, stretch_sums
 from churnlens.operators.curves import MAX_DURATIONS
 
 Z95 = 1.959964
-EFRON_CHUNK = 1_000_000
+#: Tasks' sums that one task, or the driver, adds up.
+SUMS_AT_ONCE = 16
 
 
 class FeatureError(ValueError):
@@ -104,16 +106,33 @@ def _sym(vals, p):
     return m
 
 
-def _efron_scalars(s0: float, e0: float, d: int):
-    """Sums over k = 0..d-1 of ln φ, 1/φ, f/φ, 1/φ², f/φ², f²/φ² with φ = s0 - (k/d)·e0."""
-    tot = np.zeros(6)
-    for start in range(0, d, EFRON_CHUNK):
-        f = np.arange(start, min(d, start + EFRON_CHUNK), dtype=float) / d
-        phi = s0 - f * e0
-        inv = 1.0 / phi
-        inv2 = inv * inv
-        tot += [np.log(phi).sum(), inv.sum(), (f * inv).sum(), inv2.sum(), (f * inv2).sum(), (f * f * inv2).sum()]
-    return tot
+def _efron_sums(s0: np.ndarray, e0: np.ndarray, d: np.ndarray) -> list[np.ndarray]:
+    """Sums over k = 0..d-1 of ln φ, 1/φ, f/φ, 1/φ², f/φ², f²/φ² with f = k/d and φ = s0 - f·e0."""
+    unit = e0 / d
+    most = s0 / unit
+    # In units, φ takes the values most - d + 1, ..., most.
+    log, one, two = stretch_sums(np.maximum(most - d + 1, 1.0), d)
+    return [log + d * np.log(unit), one / unit, (most * one - d) / (d * unit), two / unit**2,
+            (most * two - one) / (d * unit**2), (most**2 * two - 2 * most * one + d) / (d * unit) ** 2]
+
+
+def _added(width: int):
+    """Adds up packed sums; the fifth column takes the maximum."""
+    def add(batches):
+        total = None
+        for batch in batches:
+            for packed in batch["m"]:
+                part = np.frombuffer(packed).reshape(-1, width)
+                if total is None:
+                    total = part.copy()
+                    continue
+                most = np.maximum(total[:, 4], part[:, 4])
+                with np.errstate(invalid="ignore"):
+                    total += part
+                total[:, 4] = most
+        if total is not None:
+            yield pd.DataFrame({"m": [total.tobytes()]})
+    return add
 
 
 def _moment_kernel(t_index, means, sds, beta, shift):
@@ -152,8 +171,7 @@ class _CoxData:
     """Standardised rows kept on the executors, and the per-duration aggregate.
 
     Each evaluation is one pass over the cached rows: every task sums its
-    rows' contributions by duration with numpy and returns one packed array;
-    the driver adds the (partitions × durations × O(p²)) numbers.
+    rows' contributions by duration with numpy and returns one packed array.
     """
 
     def __init__(self, df, duration, event, features, means, sds, max_durations):
@@ -166,20 +184,17 @@ class _CoxData:
         if len(ts) > max_durations:
             raise ValueError(f"more than {max_durations} distinct durations")
         self.t_index = np.array(sorted(r[0] for r in ts))
+        self.tasks = self.frame.select(F.spark_partition_id().alias("p")).distinct().count()
 
     def totals(self, beta: np.ndarray, shift: float):
         fn = _moment_kernel(self.t_index, self.means, self.sds, np.asarray(beta, dtype=float), float(shift))
-        rows = self.frame.mapInPandas(fn, "m binary").collect()
-        p = self.p
-        width = 5 + 3 * p + p * (p + 1)
-        parts = [np.frombuffer(r["m"]).reshape(len(self.t_index), width) for r in rows]
-        a = np.zeros((len(self.t_index), width))
-        a[:, 4] = -np.inf
-        for x in parts:
-            a[:, :4] += x[:, :4]
-            a[:, 5:] += x[:, 5:]
-            a[:, 4] = np.maximum(a[:, 4], x[:, 4])
-        return a
+        width = 5 + 3 * self.p + self.p * (self.p + 1)
+        sums, left = self.frame.mapInPandas(fn, "m binary"), self.tasks
+        while left > SUMS_AT_ONCE:
+            left = -(-left // SUMS_AT_ONCE)
+            sums = sums.repartition(left).mapInPandas(_added(width), "m binary")
+        (total,) = _added(width)([sums.toPandas()])
+        return np.frombuffer(total["m"][0]).reshape(-1, width)
 
     def evaluate(self, beta: np.ndarray, shift: float):
         """Log-likelihood, score and information at ``beta`` (unpenalised)."""
@@ -197,15 +212,14 @@ class _CoxData:
         r2 = np.cumsum(s2[::-1], axis=0)[::-1]
         ll = float(eeta.sum())
         score = ez.sum(axis=0)
-        info = np.zeros((p, p))
-        for k in np.nonzero(dcount > 0)[0]:
-            dk = int(round(dcount[k]))
-            lsum, a1, a2, b1, b2, b3 = _efron_scalars(r0[k], e0[k], dk)
-            ll -= lsum + dk * shift
-            score = score - (r1[k] * a1 - e1[k] * a2)
-            S1, E1 = r1[k], e1[k]
-            info += (r2[k] * a1 - e2[k] * a2
-                     - (np.outer(S1, S1) * b1 - (np.outer(S1, E1) + np.outer(E1, S1)) * b2 + np.outer(E1, E1) * b3))
+        at = np.flatnonzero(dcount > 0)
+        d, r0, r1, r2, e0, e1, e2 = (x[at] for x in (dcount, r0, r1, r2, e0, e1, e2))
+        lsum, a1, a2, b1, b2, b3 = _efron_sums(r0, e0, d)
+        ll -= float((lsum + d * shift).sum())
+        score = score - (a1 @ r1 - a2 @ e1)
+        cross = np.einsum("k,ki,kj->ij", b2, r1, e1)
+        info = (np.tensordot(a1, r2, 1) - np.tensordot(a2, e2, 1)
+                - (np.einsum("k,ki,kj->ij", b1, r1, r1) - cross - cross.T + np.einsum("k,ki,kj->ij", b3, e1, e1)))
         finite = maxeta[np.isfinite(maxeta)]
         return ll, score, info, float(finite.max()) if finite.size else 0.0, int(round(dcount.sum()))
 

@@ -166,6 +166,27 @@ def brute_force_concordance(rows):
     return conc, tied, comp
 
 
+def test_closed_forms_of_the_efron_sums():
+    cases = [(5.0, 5.0, 1), (7.5, 2.5, 3), (40.0, 40.0, 40), (1e7, 3.0, 2), (1e6, 9e5, 5000), (3.2, 1.1, 17)]
+    s0, e0, d = (np.array(x, float) for x in zip(*cases))
+    got = np.array(cox._efron_sums(s0, e0, d))
+    for i, (s, e, n) in enumerate(cases):
+        f = np.arange(n) / n
+        phi = s - f * e
+        wanted = [np.log(phi), 1 / phi, f / phi, 1 / phi**2, f / phi**2, f**2 / phi**2]
+        # Each sum is used together with a power of the risk set or of the events.
+        scale = [1, s, e, s * s, s * e, e * e]
+        assert got[:, i] * scale == pytest.approx([w.sum() * x for w, x in zip(wanted, scale)], rel=1e-10, abs=1e-8)
+
+
+def test_cox_sums_in_steps_equal_one_sum(spark, monkeypatch):
+    frame = simulated(spark, n=400, ties=True).repartition(9)
+    whole = cox.cox_fit(frame, "duration", "event", ["x1", "x2"])
+    monkeypatch.setattr(cox, "SUMS_AT_ONCE", 2)
+    steps = cox.cox_fit(frame, "duration", "event", ["x1", "x2"])
+    assert steps.coef == pytest.approx(whole.coef, rel=1e-9)
+
+
 def test_concordance_ten_rows(ten):
     r = concordance.concordance_index(ten, "tenure_days", "is_churned", "risk").first()
     assert (r["concordant"], r["tied"], r["comparable"]) == (35, 2, 40)
