@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from churnlens.functions.columns import ntz_literal
 from churnlens.operators import alerts, curves, forecast, lifecycle, mart
 from churnlens.operators.alerts import CRITICAL, LEVEL, SCORE, STABLE, WARNING
+from churnlens.operators.drift import drift
 from churnlens.operators.stored_model import StoredModel, load_model
 from churnlens.plans import features, modelling, statistics
 from churnlens.plans.incremental import mart_at, refresh_mart
 from churnlens.plans.preparation import load_mart
 from churnlens.session import ensure_checkpoint_dir, output_dir, run_dir
+from churnlens.sources.schemas import MART_COLUMNS
 from churnlens.sources.tables import read_order_items, read_shoppers, read_site_events
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,12 @@ def new_customer_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_model(spark, path).score(features.compute_feature_mart(spark, tables_dir))
 
 
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model input has moved between the training mart and one fresh from the source tables."""
+    inputs = [c for c in MART_COLUMNS if c not in ("user_id", "tenure_days", "is_churned")]
+    return drift(load_mart(spark, tables_dir), features.compute_feature_mart(spark, tables_dir), inputs)
+
+
 def churn_timing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each active customer's chance to stay 90 more days, and median days left."""
     design, model = statistics.fit_ridge_cox(spark, tables_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -61,6 +62,8 @@ def _norm(v):
         v = v.item()
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if type(v) is date:  # DuckDB hands dates over as times at midnight
+        v = datetime(v.year, v.month, v.day)
     return v
 
 

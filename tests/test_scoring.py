@@ -13,6 +13,7 @@ from churnlens.operators import forecast, lifecycle
 from churnlens.operators.alerts import CRITICAL, STABLE, WARNING
 from churnlens.operators.boosting import BoostParams
 from churnlens.operators.cox import CoxModel
+from churnlens.operators.drift import drift
 from churnlens.operators.stored_model import load_model
 from churnlens.plans import modelling, scoring
 from churnlens.sources.tables import read_order_items, read_shoppers, read_site_events
@@ -102,6 +103,17 @@ def test_later_rows_change_nothing_but_who_left(spark, small_model):
     assert sum(r["has_left"] for r in cut.values()) >= sum(r["has_left"] for r in full.values())
 
 
+def test_drift_of_numbers_and_categories(spark):
+    schema = "age int, gender string, cart_add_velocity_mean double"
+    trained = spark.createDataFrame([(20, "F", 999.0), (30, "M", 5.0), (30, "m", 5.0), (None, None, 999.0)], schema)
+    fresh = spark.createDataFrame([(30, "M", None), (40, "M", 999.0)], schema)
+    there = {r["feature"]: tuple(r)[1:] for r in drift(trained, fresh, trained.columns).collect()}
+    back = {r["feature"]: tuple(r)[1:] for r in drift(fresh, trained, trained.columns).collect()}
+    # Up to 30 lie all known ages of one mart and half of the other; two of three genders moved.
+    assert there == {"age": (0.25, 0.0, 0.5), "gender": (0.25, 0.0, pytest.approx(2 / 3)), "cart_add_velocity_mean": (0.5, 1.0, None)}
+    assert {k: v[2] for k, v in back.items()} == {k: v[2] for k, v in there.items()}
+
+
 def test_tier_changes_and_outcomes(spark):
     schema = "user_id long, alert_level string, has_left int"
     old = spark.createDataFrame([(1, STABLE, 0), (2, CRITICAL, 1), (3, WARNING, 0), (5, WARNING, 1)], schema)

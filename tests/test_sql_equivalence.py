@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from churnlens.operators import feature_sql as fs
-from churnlens.plans import alerting, data_quality, features, preparation, statistics
+from churnlens.plans import alerting, campaigns, data_quality, features, preparation, statistics
 from churnlens.streaming import help_prompts, sessions
 from tests.conftest import assert_same_rows, run_duckdb, tables_dir, to_pandas
 
@@ -49,6 +49,7 @@ CASES = [
     (alerting.critical_alert_list, alerting.CRITICAL_ALERT_LIST_SQL, ["user_id"]),
     (alerting.segment_critical_list, alerting.SEGMENT_CRITICAL_LIST_SQL, ["user_id"]),
     (alerting.behaviour_segment_map, alerting.BEHAVIOUR_SEGMENT_MAP_SQL, ["user_id"]),
+    (campaigns.first_day_followup_mails, campaigns.FIRST_DAY_FOLLOWUP_MAILS_SQL, ["user_id", "message_day"]),
     (alerting.alert_tier_counts, alerting.ALERT_TIER_COUNTS_SQL, ["alert_level"]),
 ]
 
