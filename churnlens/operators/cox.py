@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.special import chi2_sf, normal_two_sided_p, stretch_sums
+from churnlens.functions.special import chi2_sf, chi2_sf_1, normal_two_sided_p, stretch_sums
 from churnlens.operators.curves import MAX_DURATIONS
 
 Z95 = 1.959964
@@ -272,6 +272,35 @@ def cox_fit(df: DataFrame, duration: str, event: str, features: Sequence[str], p
         data.frame.unpersist()
 
 
+def proportional_hazards_test(df: DataFrame, duration: str, event: str, model: CoxModel,
+                              max_durations: int = MAX_DURATIONS) -> DataFrame:
+    """Whether each hazard ratio of ``model`` holds at every duration; a small p means it does not.
+
+    Sums the scaled Schoenfeld residuals of the rows with an event, weighted by the centred rank of
+    their duration (ties share a rank).  Residuals are needed only as sums by duration, so this
+    is one more pass of the fit's own aggregate.  Without two distinct durations of events,
+    statistic and p are null.
+    """
+    p = len(model.features)
+    data = _CoxData(df, duration, event, model.features, model.means, model.sds, max_durations)
+    shift = df.agg(F.max(model.linear_predictor())).first()[0]
+    sums = data.totals(model.beta_z, shift)
+    risk = np.cumsum(sums[::-1], axis=0)[::-1]
+    at = np.flatnonzero(sums[:, 1] > 0)
+    result = "feature string, statistic double, p double"
+    if len(at) < 2:
+        return df.sparkSession.createDataFrame([(f, None, None) for f in model.features], result)
+    d, e0 = sums[at, 1], sums[at, 2]
+    s1, e1, ez = risk[at, 5:5 + p], sums[at, 5 + p:5 + 2 * p], sums[at, 5 + 2 * p:5 + 3 * p]
+    _, one, share, *_ = _efron_sums(risk[at, 0], e0, d)
+    residuals = ez - (one[:, None] * s1 - share[:, None] * e1)
+    rank = np.cumsum(d) - d / 2 - d.sum() / 2
+    cov = np.linalg.inv(model.penalised_information)
+    statistic = d.sum() * (cov @ (rank @ residuals)) ** 2 / (np.diag(cov) * (d @ rank**2))
+    return df.sparkSession.createDataFrame(
+        [(f, float(x), chi2_sf_1(float(x))) for f, x in zip(model.features, statistic)], result)
+
+
 def cox_coefficients(model: CoxModel, spark) -> DataFrame:
     rows = [(f, float(c)) for f, c in zip(model.features, model.coef)]
     return spark.createDataFrame(rows, "feature string, coef double")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import ntz_literal
-from churnlens.operators import alerts, curves, forecast, lifecycle, mart
+from churnlens.operators import alerts, cox, curves, forecast, lifecycle, mart, prepare
 from churnlens.operators.alerts import CRITICAL, LEVEL, SCORE, STABLE, WARNING
 from churnlens.operators.drift import drift
 from churnlens.operators.stored_model import StoredModel, load_model
@@ -50,6 +50,19 @@ def churn_timing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.churn_timing(design.frame, model, "tenure_days", "is_churned")
 
 
+def customer_value_forecast(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
+    """What each active customer is likely to spend in the next ``days``, given that they may leave first.
+
+    The model is fitted to a mart fresh from the source tables.
+    """
+    ensure_checkpoint_dir(spark)
+    design = prepare.design_matrix(features.compute_feature_mart(spark, tables_dir).checkpoint())
+    model = cox.cox_fit(design.frame, "tenure_days", "is_churned", design.features)
+    active = forecast.expected_active_days(design.frame, model, "tenure_days", "is_churned", ahead=days)
+    bought = lifecycle.valid_purchases(lifecycle.distinct_items(read_order_items(spark, tables_dir)))
+    return forecast.expected_spend(active, bought, "tenure_days")
+
+
 def known_at(items: DataFrame, events: DataFrame, time: datetime) -> tuple[DataFrame, DataFrame]:
     """Order items and clicks as the warehouse knew them at ``time``; later returns had not happened."""
     now = ntz_literal(time)

@@ -100,6 +100,12 @@ def cox_fit_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cox.cox_fit_metrics(model, spark, c)
 
 
+def proportional_hazards_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features' effects on churn change with tenure, against what the ridge Cox model assumes."""
+    d, model = fit_ridge_cox(spark, tables_dir)
+    return cox.proportional_hazards_test(d.frame, T, E, model)
+
+
 def cox_gradient_hessian(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer Breslow gradient and Hessian at margin zero."""
     mart = load_mart(spark, tables_dir)

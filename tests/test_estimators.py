@@ -187,6 +187,37 @@ def test_cox_sums_in_steps_equal_one_sum(spark, monkeypatch):
     assert steps.coef == pytest.approx(whole.coef, rel=1e-9)
 
 
+def test_proportional_hazards_by_residuals_of_each_row(spark):
+    rng = np.random.default_rng(8)
+    rows = [(int(rng.integers(0, 12)), int(rng.random() < 0.7), float(rng.normal()), float(rng.normal())) for _ in range(60)]
+    frame = spark.createDataFrame(rows, "t int, e int, a double, b double")
+    model = cox.cox_fit(frame, "t", "e", ["a", "b"])
+    found = {r["feature"]: (r["statistic"], r["p"]) for r in cox.proportional_hazards_test(frame, "t", "e", model).collect()}
+
+    t, e = (np.array([r[i] for r in rows]) for i in (0, 1))
+    z = (np.array([r[2:] for r in rows]) - model.means) / model.sds
+    w = np.exp(z @ model.beta_z)
+    churned = sorted(t[e == 1])
+    u, squares = np.zeros(2), 0.0
+    for i in np.flatnonzero(e):
+        risk, tied = t >= t[i], (t == t[i]) & (e == 1)
+        d = tied.sum()
+        mean = sum((w[risk] @ z[risk] - k / d * (w[tied] @ z[tied])) / (w[risk].sum() - k / d * w[tied].sum()) for k in range(d)) / d
+        g = np.mean([k for k, x in enumerate(churned) if x == t[i]]) - (len(churned) - 1) / 2
+        u, squares = u + g * (z[i] - mean), squares + g * g
+    cov = np.linalg.inv(model.penalised_information)
+    for j, name in enumerate("ab"):
+        wanted = len(churned) * (cov @ u)[j] ** 2 / (cov[j, j] * squares)
+        assert found[name] == pytest.approx((wanted, math.erfc(math.sqrt(wanted / 2))))
+
+    # Another unit changes nothing; events at a single duration say nothing.
+    scaled = frame.withColumn("a", F.col("a") * 1000 + 5)
+    again = cox.proportional_hazards_test(scaled, "t", "e", cox.cox_fit(scaled, "t", "e", ["a", "b"])).collect()
+    assert {r["feature"]: r["statistic"] for r in again} == pytest.approx({k: v[0] for k, v in found.items()}, rel=1e-6)
+    once = frame.withColumn("e", (F.col("t") == 3).cast("int"))
+    assert {tuple(r) for r in cox.proportional_hazards_test(once, "t", "e", model).collect()} == {("a", None, None), ("b", None, None)}
+
+
 def test_concordance_ten_rows(ten):
     r = concordance.concordance_index(ten, "tenure_days", "is_churned", "risk").first()
     assert (r["concordant"], r["tied"], r["comparable"]) == (35, 2, 40)

@@ -80,6 +80,29 @@ def test_churn_timing_matches_its_formulas(spark):
     assert {r["survival_90d"] for r in nobody_left.where("tenure_days <= 230").collect()} == {1.0}
 
 
+def test_expected_days_and_spend_match_their_formulas(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "CELLS", 100)
+    rows = [(1, 0.0, 0, 1), (2, 1.0, 2, 1), (3, -1.0, 2, 0), (4, 2.0, 3, 0), (5, 0.5, 4, 1), (6, -0.5, 7, 0), (7, 1.0, 0, 0)]
+    x = np.array([r[1] for r in rows])
+    model = CoxModel(["x"], np.array([0.7 * x.std(ddof=1)]), np.array([x.mean()]), np.array([x.std(ddof=1)]), np.eye(1), len(rows), 3, 0.1, 0.0, 0.0, 1)
+    frame = spark.createDataFrame(rows, "user_id long, x double, tenure_days int, is_churned int")
+    active = forecast.expected_active_days(frame, model, "tenure_days", "is_churned", ahead=4)
+    w = {r[0]: math.exp(0.7 * (r[1] - x.mean())) for r in rows}
+    step = {u: sum(r[3] for r in rows if r[2] == u) / sum(w[r[0]] for r in rows if r[2] >= u) for u in (0, 2, 4)}
+
+    def wanted(i, t):
+        return sum(math.exp(-w[i] * sum(h for u, h in step.items() if t < u <= t + k)) for k in (1, 2, 3, 4))
+
+    bought = spark.createDataFrame([(3, 6.0), (3, 4.0), (6, 7.0), (7, 1.0), (9, 5.0), (None, 5.0)], "user_id long, sale_price double")
+    found = {r["user_id"]: tuple(r)[1:] for r in forecast.expected_spend(active, bought, "tenure_days").collect()}
+    assert found == {
+        3: (5.0, pytest.approx(wanted(3, 2)), pytest.approx(5 * wanted(3, 2))),
+        4: (0.0, pytest.approx(wanted(4, 3)), 0.0),
+        6: (1.0, None, None),
+        7: (None, pytest.approx(wanted(7, 0)), None),
+    }
+
+
 def test_what_was_known_at_a_time(spark):
     # Made-up order items: returned later, returned before, and loaded later.
     then = datetime(2024, 5, 1)

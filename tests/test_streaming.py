@@ -89,6 +89,31 @@ def test_incremental_refresh_equals_full_recompute(spark, feeds, tmp_path):
     assert len(st.commits()) == 4
 
 
+def test_a_small_batch_rewrites_only_what_it_touches(spark, feeds, tmp_path):
+    shoppers, items, events = feeds
+    state = VersionedState(spark, str(tmp_path / "state"))
+
+    def refresh(day):
+        refresh_mart(spark, state.root, shoppers, items, events, T0 + timedelta(days=day))
+        return state.latest()
+
+    items = items.unionByName(spark.createDataFrame([item(50, 1, 240, "Complete", 9.0, 240), item(51, 2, 4, "Complete", 8.0, 250)], ORDER_ITEMS))
+    events = events.unionByName(spark.createDataFrame([click(50, 1, "s9", 1, "home", 240, 240)], SITE_EVENTS))
+    first = refresh(230)
+    # What comes after a buyer's window moves the last purchase, and is not stored.
+    second = refresh(245)
+    assert second.meta["holds"] == first.meta["holds"]
+    assert spark.read.parquet(state.path("buyers", 2)).where("user_id = 1").first()["last_purchase_time"] == T0 + timedelta(days=240)
+    assert rows(current_mart(spark, state.root)) == rows(mart.feature_mart(
+        shoppers, items.where("id <> 51 AND id <> 9"), events))
+    # A late first purchase opens its buyer's folder alone.
+    third = refresh(260)
+    assert [v for v in third.meta["holds"].values() if v == 3] == [3]
+    assert {r["user_id"] for r in spark.read.parquet(state.path("items", 3)).collect()} <= {1, 2, 3, 4, 5}
+    refresh(400)
+    assert rows(current_mart(spark, state.root)) == rows(mart.feature_mart(shoppers, items, events))
+
+
 def test_event_dedup_stream_with_restart(spark, feeds, tmp_path):
     _, _, events = feeds
     land, out, ck = str(tmp_path / "land"), str(tmp_path / "clean"), str(tmp_path / "ck")
