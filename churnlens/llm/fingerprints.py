@@ -1,10 +1,11 @@
 """Order MinHash: document fingerprints that notice edits and moved text.
 
-A text is seen as runs of ``RUN`` words, each numbered by how often it came before in the
-same text.  Hashes deal these into bins; each bin selects its two least, puts them back in
-text order, and hashes the two together.  Two texts agree on a bin if they share its least
-runs in the same order, so the share of equal bins falls with each edit, and with moved
-passages too, which plain MinHash does not see.
+A text is seen as pairs of neighbouring words, each numbered by how often it came before in
+the same text.  Hashes deal these into bins; each bin selects its two least, puts them back in
+text order, and hashes the two together.  A bin with one pair takes the next larger one from
+outside, so short texts show their order too.  Two texts agree on a bin if they share its
+selected pairs in the same order, so the share of equal bins falls with each edit, and with
+moved passages too, which plain MinHash does not see.
 """
 
 from __future__ import annotations
@@ -71,10 +72,13 @@ def signature(text: Column | str) -> Column:
 
 
 def _selected(items: Column) -> Column:
-    """The hash of each bin's items in text order; an item's top bits are its bin."""
+    """The hash of each filled bin's items in text order; an item's top bits are its bin.
+
+    What a bin lacks comes from the bins after it, and past the last one from the first.
+    """
     def tuple_of(i: Column) -> Column:
-        same = F.filter(F.slice(items, i + 1, SELECTED), lambda x: F.shiftrightunsigned(x.bitwiseXOR(items[i]), 64 - BIN_BITS) == 0)
-        ordered = F.array_sort(F.transform(same, lambda x: F.struct(x.bitwiseAND(F.lit(PLACES)), F.shiftright(x, PLACE_BITS).alias("rank"))))
+        chosen = F.array(*[items[F.pmod(i + k, F.size(items))] for k in range(SELECTED)])
+        ordered = F.array_sort(F.transform(chosen, lambda x: F.struct(x.bitwiseAND(F.lit(PLACES)), F.shiftright(x, PLACE_BITS).alias("rank"))))
         return F.xxhash64(F.transform(ordered, lambda x: x["rank"])).bitwiseAND(F.lit(0xFFFF))
 
     places = F.filter(F.transform(items, lambda x, i: F.when(_new(items, x, i, 64 - BIN_BITS), i)), lambda i: i.isNotNull())

@@ -1,15 +1,17 @@
 """Licences named or quoted in texts, by a positional index of their rarest words.
 
 Every licence template lists its rarest words, judged by how many documents of the corpus
-hold them, with their places in the template.  A text is looked up by those words alone: a
-hit says where the template would have to start.  There, the template's key phrase must
-stand word for word, and enough of its other words in their places.
+hold them, with their places in the template.  A text is looked up by those words alone: each
+hit says where the template would have to start, and only starts that all of them agree on
+are looked at.  There, the template's key phrase must stand word for word, and enough of its
+other words in their places.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -129,7 +131,7 @@ def licence_matches(text: Column | str, rarity: dict[str, float], templates: tup
         hits = np.flatnonzero(rare[numbers])
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         for which, (wanted, places, key, key_end) in enumerate(index):
-            start = np.unique(np.concatenate([hits[numbers[hits] == wanted[place]] - place for place in places]))
+            start = reduce(np.intersect1d, [hits[numbers[hits] == wanted[place]] - place for place in places])
             if not len(start):
                 continue
             text = np.searchsorted(words.first, start + key, side="right") - 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -53,8 +54,6 @@ def test_quality_measures(spark, folder):
 
 def test_votes_agree_with_held_back_labels():
     # Four rules are right 17 times in 20, a fifth only answers at random.
-    import random
-
     rng, counts, truth = random.Random(1), Counter(), Counter()
     for _ in range(20_000):
         good = rng.random() < 0.8
@@ -145,6 +144,7 @@ def test_edited_documents(spark, folder):
         cut = len(text) // 4
         assert found[doc_id]["edited_sha256"] == hashlib.sha256((text[: len(text) - cut] + after[:cut]).encode()).hexdigest()
         assert 0 <= found[doc_id]["near_edited"] <= 1
+        assert found[doc_id]["n_chars"] == len(text)
     by_text = {}
     for doc_id, text in docs:
         assert by_text.setdefault(text, found[doc_id]["fingerprint"]) == found[doc_id]["fingerprint"]
@@ -152,6 +152,62 @@ def test_edited_documents(spark, folder):
     assert sum(r["near_edited"] for r in long) > 3 * sum(r["near_next"] for r in long if r["near_next"] < 1)
 
 
+def test_the_last_document_is_followed_by_the_first(spark, tmp_path):
+    texts = ["one two three four", "one two three four", "five six seven eight nine", None]
+    found = sorted(fingerprints.edited_documents(spark, table(spark, tmp_path, [(i, t, "en", "a", 0) for i, t in enumerate(texts)])).collect())
+    edited = ["one two three one ", "one two three five", "five six seven eigh", ""]
+    assert [(r["n_chars"], r["edited_sha256"]) for r in found] == [(len(t or ""), hashlib.sha256(e.encode()).hexdigest()) for t, e in zip(texts, edited)]
+    assert [r["near_next"] for r in found] == [1, 0, 0, 0]
+    assert found[3]["near_edited"] == 1
+
+
+def test_moved_halves_show_in_short_texts(spark):
+    texts = [[f"w{n}x{i}" for i in range(30)] for n in range(200)]
+    rows = [(" ".join(t), " ".join(t[15:] + t[:15]), " ".join(t[:-1])) for t in texts]
+    own, moved, cut = (fingerprints.signature(c) for c in ("text", "moved", "cut"))
+    found = spark.createDataFrame(rows, "text string, moved string, cut string").select(
+        fingerprints.likeness(own, moved).alias("moved"), fingerprints.likeness(own, cut).alias("cut")).toPandas().mean()
+    assert 0.3 < found["moved"] < 0.6 and found["cut"] > 0.75
+
+
+def test_document_licences(spark, tmp_path):
+    phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+    rng = random.Random(9)
+    pieces = [*phrases, "GNU", "General Public", "license", "Apache", "cc", "BY", "by", "mit", "é", "license2", "the"]
+    texts = ["".join(rng.choice(pieces) + rng.choice([" ", " ", "-", ".\n", "  ", "", "_"]) for _ in range(rng.randrange(40))) for _ in range(150)]
+    wanted = []
+    for doc_id, text in enumerate([*texts, None]):
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = [(i, label) for phrase, label in phrases.items() for i in range(len(found)) if found[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        wanted.append((doc_id, len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places}))))
+    rows = licences.document_licences(spark, table(spark, tmp_path, [(i, t, "en", "a", 0) for i, t in enumerate([*texts, None])])).collect()
+    same([tuple(r)[:6] for r in rows], wanted)
+    assert all(set(filter(None, r["base_labels"].split(","))) <= set(r["labels"].split(",")) and 0 <= r["score"] <= 1 for r in rows)
+
+
+def test_secrets(spark, tmp_path):
+    # Credentials made up for the test, whole, broken and run together.
+    kinds = {
+        "assign": (r"(?ai:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 8),
+        "access": (r"(AKIA[A-Z0-9]+)", 16), "hex": (r"([0-9a-f]+)", 32),
+    }
+    rng = random.Random(10)
+    pieces = ["password", "Token", "API_KEY", "apikey", "secret", "=", ":", " = ", '"', "'", " ", "\n", "hunter2hunter2", "abc", "AKIA",
+              "AKIAABCDEFGH1234", "0123456789abcdef" * 2, "0123456789abcdef", "é", "𝒳", "ſecret=abcdefgh"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(25))) for _ in range(300)] + [None]
+    wanted = []
+    for doc_id, text in enumerate(texts):
+        spans = [(m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, (form, least)) in enumerate(kinds.items())
+                 for m in re.finditer(form, text or "") if len(m[1]) >= least]
+        counts = Counter(n for _, n, _ in spans)
+        joined = ",".join(x for *_, x in sorted(spans))
+        wanted.append((doc_id, counts[0], counts[1], counts[2], hashlib.sha256(joined.encode()).hexdigest()))
+    rows = secrets.secrets(spark, table(spark, tmp_path, [(i, t, "en", "a", 0) for i, t in enumerate(texts)])).collect()
+    same([tuple(r)[:5] for r in rows], wanted)
+
+
 def test_source_mix(spark, folder):
     rows = mixing.source_mix(spark, folder).collect()
     sizes: Counter = Counter()
