@@ -56,10 +56,15 @@ def customer_value_forecast(spark: SparkSession, tables_dir: str, days: int = 18
     The model is fitted to a mart fresh from the source tables.
     """
     ensure_checkpoint_dir(spark)
-    design = prepare.design_matrix(features.compute_feature_mart(spark, tables_dir).checkpoint())
+    return value_forecast(features.compute_feature_mart(spark, tables_dir).checkpoint(), read_order_items(spark, tables_dir), days)
+
+
+def value_forecast(feature_mart: DataFrame, items: DataFrame, days: int) -> DataFrame:
+    """``customer_value_forecast`` from a mart and the order items it was built from."""
+    design = prepare.design_matrix(feature_mart).numbered()
     model = cox.cox_fit(design.frame, "tenure_days", "is_churned", design.features)
     active = forecast.expected_active_days(design.frame, model, "tenure_days", "is_churned", ahead=days)
-    bought = lifecycle.valid_purchases(lifecycle.distinct_items(read_order_items(spark, tables_dir)))
+    bought = lifecycle.valid_purchases(lifecycle.distinct_items(items))
     return forecast.expected_spend(active, bought, "tenure_days")
 
 

@@ -103,6 +103,17 @@ def test_expected_days_and_spend_match_their_formulas(spark, monkeypatch):
     }
 
 
+def test_value_forecast_with_channels_that_differ_in_case(spark):
+    mart = small_mart(spark)
+    for i, c in enumerate(("context_switch_density_mean", "session_interval_volatility_30d", "midnight_purchase_ratio", "cancel_return_rate_30d")):
+        mart = mart.withColumn(c, F.col("user_id") * (i + 3) % 7 / 7.0)
+    items = mart.select(F.col("user_id").alias("id"), "user_id", F.lit("Complete").alias("status"), F.lit(datetime(2024, 5, 1)).alias("created_at"),
+                        F.col("tenure_days").cast("double").alias("sale_price"))
+    found = scoring.value_forecast(mart, items, 5).collect()
+    assert {r["user_id"] for r in found} == {r["user_id"] for r in mart.where("is_churned = 0").collect()}
+    assert {r["spend_per_day"] for r in found} == {1.0} and any(r["expected_spend"] for r in found)
+
+
 def test_what_was_known_at_a_time(spark):
     # Made-up order items: returned later, returned before, and loaded later.
     then = datetime(2024, 5, 1)
