@@ -40,6 +40,10 @@ BUYERS = T.StructType([
     T.StructField("first_day_burnout_ratio", T.DoubleType()),
 ])
 
+#: What features are computed from; other columns of the feeds are not stored.
+ITEMS = T.StructType([f for f in ORDER_ITEMS.fields if f.name in ("id", "user_id", "status", "created_at", "sale_price")])
+EVENTS = T.StructType([f for f in SITE_EVENTS.fields
+                       if f.name in ("event_id", "user_id", "session_id", "sequence_number", "event_type", "created_at")])
 
 #: Folders that the stored rows of a new state are dealt over.  More suit a larger shop, and smaller batches.
 BUCKETS = 64
@@ -114,8 +118,7 @@ def apply_new_rows(spark: SparkSession, state_dir: str, shoppers: DataFrame, new
     known = st.read("buyers", prev.version, BUYERS) if prev else spark.createDataFrame([], BUYERS)
 
     ensure_checkpoint_dir(spark)
-    new_items = new_items.select(*ORDER_ITEMS.names).distinct().checkpoint()
-    new_events = new_events.select(*SITE_EVENTS.names).where("user_id IS NOT NULL").distinct().checkpoint()
+    new_items = new_items.select(*ITEMS.names).distinct().checkpoint()
     old_as_of = datetime.fromisoformat(before["as_of"]) if before["as_of"] else None
     new_max = new_items.agg(F.max("created_at")).first()[0]
     as_of = max([t for t in (old_as_of, new_max) if t is not None], default=None)
@@ -123,12 +126,13 @@ def apply_new_rows(spark: SparkSession, state_dir: str, shoppers: DataFrame, new
              .where("user_id IS NOT NULL").groupBy("user_id")
              .agg(F.min(_TIMES[0]).alias(_TIMES[0]), F.max(_TIMES[1]).alias(_TIMES[1])).checkpoint())
 
-    arrived = {"items": _still_counting(new_items, times), "events": _still_counting(new_events, times)}
+    # Repeats go when the rows are stored, together with those of earlier runs.
+    arrived = {"items": _still_counting(new_items, times), "events": _still_counting(new_events.select(*EVENTS.names), times).checkpoint()}
     touched = arrived["items"].select("user_id").union(arrived["events"].select("user_id")).distinct().checkpoint()
     # At most one number for each bucket.
     open_ = {r[0] for r in touched.select(_bucket(buckets)).distinct().collect()}
     current = {}
-    for name, schema in (("items", ORDER_ITEMS), ("events", SITE_EVENTS)):
+    for name, schema in (("items", ITEMS), ("events", EVENTS)):
         history = _History(st, name, schema)
         stored = _still_counting(history.read({b: v for b, v in holds.items() if b in open_}), times)
         history.write(version, stored.unionByName(arrived[name]).distinct(), buckets)
