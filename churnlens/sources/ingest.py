@@ -1,9 +1,10 @@
 """Ingest of raw feeds into clean tables, with quarantine tables for bad rows.
 
 Exact repeats are merged with a full-row ``distinct`` (a partial aggregate on
-the map side, so a hot group of copies is reduced before the shuffle).  The
-clean table is written once and the quarantine is read from it, so the
-de-duplication runs once.  Both targets are replaced on every run, so running
+the map side, so a hot group of copies is reduced before the shuffle).  A
+quarantine of rows that the clean table has too is read from there; one of other
+rows is filtered from the raw feed first.  So each row is de-duplicated once, and
+nothing is stored on the way.  Both targets are replaced on every run, so running
 twice on the same input gives the same tables.
 """
 
@@ -23,17 +24,9 @@ def _write(df: DataFrame, path: str) -> None:
 def ingest(raw: DataFrame, keep: Column, quarantine: Column, clean_path: str, quarantine_path: str,
            quarantine_from_clean: bool) -> DataFrame:
     spark = raw.sparkSession
-    distinct = raw.distinct()
-    if quarantine_from_clean:
-        _write(distinct.filter(keep), clean_path)
-        clean = spark.read.schema(raw.schema).parquet(clean_path)
-        _write(clean.filter(quarantine), quarantine_path)
-    else:
-        staged = distinct.persist()
-        _write(staged.filter(keep), clean_path)
-        _write(staged.filter(quarantine), quarantine_path)
-        staged.unpersist()
-        clean = spark.read.schema(raw.schema).parquet(clean_path)
+    _write(raw.filter(keep).distinct(), clean_path)
+    clean = spark.read.schema(raw.schema).parquet(clean_path)
+    _write(clean.filter(quarantine) if quarantine_from_clean else raw.filter(quarantine).distinct(), quarantine_path)
     return clean
 
 

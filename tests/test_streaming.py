@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import mart
 from churnlens.plans.incremental import current_mart, refresh_mart
+from churnlens.sources.ingest import event_ingest
 from churnlens.sources.schemas import ORDER_ITEMS, SITE_EVENTS
 from churnlens.streaming.dedup import start_event_dedup
 from churnlens.streaming.help_prompts import current_prompts, start_help_prompts
@@ -89,6 +90,25 @@ def test_incremental_refresh_equals_full_recompute(spark, feeds, tmp_path):
     assert len(st.commits()) == 4
 
 
+def test_a_refresh_stores_only_what_features_need(spark, feeds, tmp_path):
+    shoppers, items, events = feeds
+    refresh_mart(spark, str(tmp_path), shoppers, items, events, T0 + timedelta(days=400))
+    stored = spark.read.parquet(f"{tmp_path}/events/v=00000001")
+    assert set(stored.columns) == {"event_id", "user_id", "session_id", "sequence_number", "event_type", "created_at", "bucket"}
+    assert stored.count() == stored.select("event_id").distinct().count() > 0
+
+
+def test_click_ingest_caches_nothing(spark, feeds, tmp_path, monkeypatch):
+    def cached(self, *_):
+        raise AssertionError("the feed is cached")
+
+    events = feeds[2].withColumn("created_at", F.when(F.col("event_id") != 6, F.col("created_at")))
+    monkeypatch.setattr(type(events), "persist", cached)
+    clean = event_ingest(events, f"{tmp_path}/clean", f"{tmp_path}/quarantine")
+    assert rows(clean) == rows(events.where("event_id <> 6"))
+    assert [r["event_id"] for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == [6]
+
+
 def test_a_small_batch_rewrites_only_what_it_touches(spark, feeds, tmp_path):
     shoppers, items, events = feeds
     state = VersionedState(spark, str(tmp_path / "state"))
