@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,15 +123,20 @@ def risk_tier_transitions(spark: SparkSession, tables_dir: str, days: int = 90)
     """How alert tiers changed between the mart versions of today and of ``days`` ago.
 
     Both versions are written by the incremental refresh, and each has a model of its own.
+    A fit takes long but few cores, so it runs beside the next refresh and the other fit.
     """
     state = run_dir(spark, "mart-versions")
     shoppers, items, events = read_shoppers(spark, tables_dir), read_order_items(spark, tables_dir), read_site_events(spark, tables_dir)
     latest = items.select("loaded_at").union(events.select("loaded_at")).agg(F.max("loaded_at")).first()[0]
     cutoffs = [latest - timedelta(days=days), latest]
-    for cutoff in cutoffs:
-        refresh_mart(spark, state, shoppers, items, events, cutoff)
-    old, new = (mart_at(spark, state, cutoff) for cutoff in cutoffs)
-    return tier_changes(fit_model(old).score(old), fit_model(new).score(new))
+    marts, models = [], []
+    with ThreadPoolExecutor(len(cutoffs)) as pool:
+        for cutoff in cutoffs:
+            refresh_mart(spark, state, shoppers, items, events, cutoff)
+            marts.append(mart_at(spark, state, cutoff))
+            models.append(pool.submit(fit_model, marts[-1]))
+    old, new = (model.result().score(mart) for model, mart in zip(models, marts))
+    return tier_changes(old, new)
 
 
 def churn_dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

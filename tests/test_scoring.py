@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -158,6 +159,22 @@ def test_tier_changes_and_outcomes(spark):
     assert outcomes == {STABLE: (1, 0.0), CRITICAL: (1, 1.0), WARNING: (2, 0.5)}
 
 
+def test_both_models_of_tier_transitions_are_fitted_side_by_side(spark, small_model, monkeypatch):
+    both, fit = threading.Barrier(2), scoring.fit_model
+
+    def fit_in_company(mart):
+        both.wait(timeout=120)
+        return fit(mart)
+
+    monkeypatch.setattr(scoring, "fit_model", fit_in_company)
+    monkeypatch.setattr(scoring, "refresh_mart", lambda *args: None)
+    marts = iter([small_mart(spark).where("user_id < 100"), small_mart(spark, shift=1)])
+    monkeypatch.setattr(scoring, "mart_at", lambda *args: next(marts))
+    found = {r["user_id"]: r for r in scoring.risk_tier_transitions(spark, tables_dir("sf0.001")).collect()}
+    assert sorted(found) == list(range(120))
+    assert {u for u, r in found.items() if r["old_level"] is None} == set(range(100, 120))
+
+
 def test_dashboard_tables_agree(spark, monkeypatch):
     monkeypatch.setattr(modelling, "draw_trials", lambda: [SMALL])
     monkeypatch.setattr(modelling, "FINAL_ROUNDS", 3)
